@@ -13,9 +13,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salescope.plans import customers, cumulative, orders, part_to_whole, performance, quality, segmentation, trends
+from salescope.plans import (
+    customers,
+    cumulative,
+    maintenance,
+    orders,
+    part_to_whole,
+    performance,
+    quality,
+    segmentation,
+    trends,
+)
 from salescope.plans.publish import publish
-from salescope.sources.star import Star
+from salescope.plans.publish import publish_all_reports as publish_reports
+from salescope.session import run_folder
+from salescope.sources import feed as feed_source
+from salescope.sources.catalog_file import parse_catalog
+from salescope.sources.feed import FEED_SCHEMA
+from salescope.sources.star import PRODUCT_SCHEMA, Star, read_table, table_path
+from salescope.streaming import feed_stream
 
 
 def _star(spark: SparkSession, tables_dir: str) -> Star:
@@ -300,3 +316,94 @@ def validate_star(spark: SparkSession, tables_dir: str, strict: bool = False) ->
 
 def repeated_fact_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.repeated_fact_lines(_star(spark, tables_dir))
+
+
+# -- loading and maintenance -----------------------------------------------------
+
+
+def load_catalog_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parse ``catalog_lines``; write the parsed catalog and the quarantine."""
+    out_dir = out_dir or run_folder(spark, "load_catalog_csv")
+    lines = read_table(spark, tables_dir, "catalog_lines")
+    parsed, quarantine = parse_catalog(lines)
+    parsed.write.mode("errorifexists").parquet(f"{out_dir}/catalog")
+    quarantine.write.mode("errorifexists").parquet(f"{out_dir}/catalog_quarantine")
+    return spark.read.parquet(f"{out_dir}/catalog")
+
+
+def merge_catalog_into_products(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Upsert the parsed catalog into ``dim_products`` and publish the new table.
+
+    The merged table is written to a new folder and published as the
+    ``dim_products`` view; the input table is left untouched.
+    """
+    out_dir = out_dir or run_folder(spark, "merge_catalog_into_products")
+    products = read_table(spark, tables_dir, "dim_products", PRODUCT_SCHEMA)
+    parsed, _ = parse_catalog(read_table(spark, tables_dir, "catalog_lines"))
+    merged = maintenance.merge_catalog(products, parsed)
+    return publish(merged, "dim_products", f"{out_dir}/dim_products")
+
+
+def ingest_sales_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validate the landing feed; write typed lines and the quarantine."""
+    out_dir = out_dir or run_folder(spark, "ingest_sales_feed")
+    raw = read_table(spark, tables_dir, "sales_feed", FEED_SCHEMA)
+    valid, bad = feed_source.ingest(raw)
+    valid.write.mode("errorifexists").parquet(f"{out_dir}/feed_lines")
+    bad.write.mode("errorifexists").parquet(f"{out_dir}/feed_quarantine")
+    return spark.read.parquet(f"{out_dir}/feed_lines")
+
+
+def upsert_feed_into_fact(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge validated feed lines into ``fact_sales``; write and publish the result."""
+    out_dir = out_dir or run_folder(spark, "upsert_feed_into_fact")
+    star = _star(spark, tables_dir)
+    valid, _ = feed_source.ingest(read_table(spark, tables_dir, "sales_feed", FEED_SCHEMA))
+    merged = maintenance.upsert_lines(star.fact, valid, star.broadcast_rows)
+    return publish(merged, "fact_sales", f"{out_dir}/fact_sales")
+
+
+def incremental_monthly_rollup(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Build (or extend) the monthly running-metrics table one month at a time."""
+    table = table or f"{run_folder(spark, 'incremental_monthly_rollup')}/monthly_rollup"
+    return maintenance.incremental_monthly_rollup(_star(spark, tables_dir), table)
+
+
+def publish_all_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None, as_of=None) -> DataFrame:
+    """Build and publish the six report views in one run; return row counts."""
+    out_dir = out_dir or run_folder(spark, "publish_all_reports")
+    return publish_reports(_star(spark, tables_dir), out_dir, as_of=as_of)
+
+
+# -- streaming ---------------------------------------------------------------------
+
+
+def _feed_streams(spark: SparkSession, tables_dir: str, job: str, **kwargs) -> dict[str, str]:
+    base = run_folder(spark, job)
+    return feed_stream.run_feed_streams(spark, table_path(tables_dir, "sales_feed"), base, **kwargs)
+
+
+def stream_ingest_sales_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the feed as a checkpointed stream; return the validated lines."""
+    paths = _feed_streams(spark, tables_dir, "stream_ingest_sales_feed")
+    return feed_stream.valid_lines(spark, paths["records"]).orderBy("feed_id")
+
+
+def stream_hourly_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    paths = _feed_streams(spark, tables_dir, "stream_hourly_arrivals", monitors=True)
+    return feed_stream.hourly_arrivals(spark, paths["monitors"])
+
+
+def stream_late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    paths = _feed_streams(spark, tables_dir, "stream_late_lines", monitors=True)
+    return feed_stream.late_lines(spark, paths["monitors"])
+
+
+def stream_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    paths = _feed_streams(spark, tables_dir, "stream_monthly_revenue", corrections=True)
+    return feed_stream.monthly_revenue(spark, paths["changes"])
+
+
+def stream_customer_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    paths = _feed_streams(spark, tables_dir, "stream_customer_totals", corrections=True)
+    return feed_stream.customer_totals(spark, paths["changes"])
