@@ -275,6 +275,10 @@ def new_vs_returning_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.new_vs_returning_monthly(_star(spark, tables_dir))
 
 
+def customer_rfm_clusters(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    return customers.customer_rfm_clusters(_star(spark, tables_dir), as_of=as_of)
+
+
 def order_value_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orders.order_value_bands(_star(spark, tables_dir))
 

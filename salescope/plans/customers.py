@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescope.functions import calendar, exact
+from salescope.operators.kmeans import kmeans_labels
 from salescope.operators.measures import summarize
 from salescope.sources.star import Star
 
@@ -88,3 +89,23 @@ def new_vs_returning_monthly(star: Star) -> DataFrame:
         "new_customers",
         (F.col("active_customers") - F.col("new_customers")).alias("returning_customers"),
     ).orderBy("order_year", "order_month")
+
+
+def customer_rfm_clusters(star: Star, *, as_of=None, k: int = 4, seed: int = 7) -> DataFrame:
+    """Cluster buying customers by recency, frequency and monetary value.
+
+    Recency counts month boundaries from the last order to ``as_of``;
+    frequency is distinct orders; monetary is revenue (0 when unknown).
+    Labels are arbitrary but every customer is nearest (in standardized
+    features) to the mean of its own cluster.
+    """
+    per_customer = summarize(star.dated_lines(), ["customer_key"], ["last_order_date", "total_orders", "total_revenue"])
+    buyers = star.with_customers(per_customer, [])
+    features = buyers.select(
+        "customer_key",
+        calendar.month_diff("last_order_date", calendar.as_of_date(as_of)).alias("recency_months"),
+        F.col("total_orders").alias("frequency"),
+        F.coalesce(F.col("total_revenue"), F.lit(0)).cast("bigint").alias("monetary"),
+    )
+    labelled = kmeans_labels(features, ["recency_months", "frequency", "monetary"], k, seed=seed)
+    return labelled.select("customer_key", "recency_months", "frequency", "monetary", "cluster").orderBy("customer_key")
