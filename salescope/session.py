@@ -32,3 +32,14 @@ def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared folder."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{shared_folder(spark)}/salescope/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Used where one aggregate of the order lines feeds several branches of a
+    plan (a ranking, a mean and a join back): the fact table is then scanned
+    once and the branches read the checkpoint, which lives under the shared
+    ``spark.checkpoint.dir`` and survives the loss of executors.
+    """
+    return df.checkpoint(eager=True)

@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,17 +69,18 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def table_path(tables_dir: str, name: str) -> str:
-    """Location of table ``name`` under a folder of Parquet tables."""
-    single = os.path.join(tables_dir, f"{name}.parquet")
-    return single
+    """Location of table ``name`` (a Parquet file or folder) under ``tables_dir``."""
+    return os.path.join(tables_dir, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-    """Scan one Parquet table; with a schema, columns are cast to it."""
-    df = spark.read.parquet(table_path(tables_dir, name))
-    if schema is None:
-        return df
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    """Scan one Parquet table, with its declared schema when given.
+
+    A declared schema skips footer inference and pins the column types; the
+    scan still reads only the columns and row groups a query needs.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table_path(tables_dir, name))
 
 
 def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
@@ -148,6 +149,3 @@ class Star:
         cols = ["customer_key"] + [c for c in (columns or all_cols) if c != "customer_key"]
         return df.join(self._dim("customers", cols), "customer_key", how)
 
-
-def col(name: str) -> Column:
-    return F.col(name)
