@@ -85,6 +85,10 @@ def monthly_report_as_written(spark: SparkSession, tables_dir: str) -> DataFrame
     return publish(trends.monthly_report(_star(spark, tables_dir), as_written=True), "monthly_report_as_written")
 
 
+def discount_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.discount_by_month(_star(spark, tables_dir))
+
+
 def category_yoy_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.category_yoy_revenue(_star(spark, tables_dir))
 
@@ -287,6 +291,10 @@ def shipping_lead_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orders.shipping_lead_times(_star(spark, tables_dir))
 
 
+def returns_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return orders.returns_by_product(_star(spark, tables_dir))
+
+
 def co_purchase_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orders.co_purchase_pairs(_star(spark, tables_dir))
 

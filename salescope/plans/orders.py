@@ -122,3 +122,30 @@ def approx_product_buyers(star: Star, *, relative_error: float = 0.01) -> DataFr
     )
     joined = star.with_products(per_product, ["product_name"])
     return joined.select("product_key", "product_name", "total_revenue", "approx_customers").orderBy("product_key")
+
+
+def returns_by_product(star: Star) -> DataFrame:
+    """Returned value per product and year against the product's gross sales.
+
+    A return is a dated line with a negative amount. Per product and order
+    year with returns: ``return_lines``, ``returned_value`` (the amounts
+    negated), ``gross_sales`` (sum of positive amounts that year) and
+    ``return_pct``, returned value as a percent of gross sales.
+    """
+    lines = order_period(star.dated_lines(), monthly=False)
+    amount = F.col("sales_amount")
+    per_year = lines.groupBy("product_key", "order_year").agg(
+        F.count(F.when(amount < 0, 1)).alias("return_lines"),
+        F.coalesce(F.sum(F.when(amount < 0, -amount)), F.lit(0)).alias("returned_value"),
+        F.coalesce(F.sum(F.when(amount > 0, amount)), F.lit(0)).alias("gross_sales"),
+    ).where(F.col("return_lines") > 0)
+    joined = star.with_products(per_year, ["product_name"])
+    return joined.select(
+        "product_key",
+        "product_name",
+        "order_year",
+        "return_lines",
+        "returned_value",
+        "gross_sales",
+        exact.percent("returned_value", "gross_sales").alias("return_pct"),
+    ).orderBy("product_key", "order_year")

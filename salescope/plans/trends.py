@@ -111,3 +111,23 @@ def category_yoy_revenue(star: Star) -> DataFrame:
     return out.select(
         "category", "order_year", "total_revenue", "prev_year_revenue", "yoy_change", "yoy_pct_change"
     ).orderBy("category", "order_year")
+
+
+def discount_by_month(star: Star) -> DataFrame:
+    """List value against booked revenue per month, to size discounts.
+
+    Counts sale lines that carry a quantity, a unit price and a non-negative
+    amount (returns are left out). ``list_value`` sums quantity times price,
+    ``booked_revenue`` the amounts; ``discount`` is their difference and
+    ``discount_pct`` its percent of the list value (2 decimals, exact).
+    """
+    priced = order_period(star.dated_lines()).where(
+        F.col("quantity").isNotNull() & F.col("price").isNotNull() & (F.col("sales_amount") >= 0)
+    )
+    agg = priced.groupBy(*MONTH).agg(
+        F.count(F.lit(1)).alias("priced_lines"),
+        F.sum(F.col("quantity") * F.col("price")).alias("list_value"),
+        F.sum("sales_amount").alias("booked_revenue"),
+    )
+    out = agg.withColumn("discount", F.col("list_value") - F.col("booked_revenue"))
+    return out.withColumn("discount_pct", exact.percent("discount", "list_value")).orderBy(*MONTH)

@@ -84,8 +84,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, schema: T.Struct
 
 
 def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counted, not estimated)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows (counted, not estimated).
+
+    Callers pass a narrow projection (the key column); a Parquet row count is
+    answered from file metadata by a distributed aggregate, so the check
+    stays cheap however large the table is.
+    """
+    return df.count() <= max_rows
 
 
 @dataclass
