@@ -26,8 +26,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PAIR_SCHEMA = "item_a long, item_b long, baskets long"
 
-# Baskets multiplied per block: bounds the incidence matrix held in memory.
+# Baskets multiplied per block, and the cell budget of one incidence block
+# (16M float32 cells, 64 MiB): a block holds fewer baskets when the catalog
+# seen by the task is wide. The Gram matrix is items x items, so this method
+# suits catalogs of up to some tens of thousands of products.
 _BLOCK = 4096
+_CELLS = 1 << 24
 
 
 def _block_counts(baskets: list[np.ndarray]) -> pd.DataFrame:
@@ -45,10 +49,12 @@ def _block_counts(baskets: list[np.ndarray]) -> pd.DataFrame:
 def _partial_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         baskets = [np.asarray(x) for x in pdf["items"] if x is not None and len(x) > 1]
-        for start in range(0, len(baskets), _BLOCK):
-            block = baskets[start : start + _BLOCK]
-            if block:
-                yield _block_counts(block)
+        if not baskets:
+            continue
+        width = len(np.unique(np.concatenate(baskets)))
+        step = max(1, min(_BLOCK, _CELLS // max(width, 1)))
+        for start in range(0, len(baskets), step):
+            yield _block_counts(baskets[start : start + step])
 
 
 def pair_counts(df: DataFrame, basket: str, item: str, min_baskets: int = 1) -> DataFrame:
