@@ -74,12 +74,21 @@ _VERSION_FIELDS = ["customer_key", "order_day", "sales_amount", "arrived_us", "f
 # -- state functions (run on executors) ---------------------------------------
 
 
-def _flag_deliveries(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values("feed_id", kind="stable")
+def _flag_deliveries(key, batches: Iterator[pd.DataFrame], state: GroupState, keep_ms: int | None = None):
+    if state.hasTimedOut:
+        # The redelivery window has passed: forget the delivery.
+        state.remove()
+        return
+    frames = list(batches)
+    if not frames:
+        return
+    pdf = pd.concat(frames, ignore_index=True).sort_values("feed_id", kind="stable")
     flags = np.ones(len(pdf), dtype=bool)
     if not state.exists:
         flags[0] = False
         state.update((int(pdf["feed_id"].iloc[0]),))
+        if keep_ms is not None:
+            state.setTimeoutTimestamp(state.getCurrentWatermarkMs() + keep_ms)
     pdf["is_redelivery"] = flags
     yield pdf
 
@@ -131,14 +140,31 @@ def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: in
     return reader.parquet(source)
 
 
-def ingest_records(stream: DataFrame) -> DataFrame:
-    """Flag redeliveries (stateful), validate and type every feed record."""
+def ingest_records(stream: DataFrame, redelivery_hours: int | None = None) -> DataFrame:
+    """Flag redeliveries (stateful), validate and type every feed record.
+
+    By default a delivery is remembered for ever, which is exact whatever
+    the delay of a redelivery. With ``redelivery_hours`` the state of a
+    delivery expires once the arrival watermark is that many hours past it,
+    which bounds the state by the feed volume of that window; a copy arriving
+    later than that would count as a new delivery.
+    """
+    if redelivery_hours is None:
+        func, timeout = _flag_deliveries, GroupStateTimeout.NoTimeout
+    else:
+        keep_ms = redelivery_hours * 3_600_000
+        stream = stream.withWatermark("arrived_at", f"{redelivery_hours} hours")
+
+        def func(key, batches, state):
+            return _flag_deliveries(key, batches, state, keep_ms)
+
+        timeout = GroupStateTimeout.EventTimeTimeout
     flagged = stream.groupBy(*feed_source.DELIVERY).applyInPandasWithState(
-        _flag_deliveries,
+        func,
         outputStructType=FLAGGED_SCHEMA,
         stateStructType="first_feed_id long",
         outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+        timeoutConf=timeout,
     )
     validated = feed_source.validate(flagged)
     status = (
@@ -166,9 +192,10 @@ def start_ingest(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     trigger_seconds: int | None = None,
+    redelivery_hours: int | None = None,
 ) -> StreamingQuery:
     """Start the ingest stream: ``source`` feed files to the ``records`` table."""
-    out = ingest_records(read_feed_stream(spark, source, max_files_per_trigger))
+    out = ingest_records(read_feed_stream(spark, source, max_files_per_trigger), redelivery_hours)
     writer = (
         out.writeStream.format("parquet")
         .option("path", records)
@@ -371,6 +398,7 @@ def run_feed_streams(
     monitors: bool = False,
     corrections: bool = False,
     max_files_per_trigger: int | None = None,
+    redelivery_hours: int | None = None,
 ) -> dict[str, str]:
     """Run the feed streams over what has landed under ``source`` and stop.
 
@@ -381,7 +409,16 @@ def run_feed_streams(
     paths = {"records": f"{base}/records", "monitors": f"{base}/monitors", "changes": f"{base}/line_changes"}
     ckpt = f"{base}/_checkpoints"
     run_until_caught_up(
-        [start_ingest(spark, source, paths["records"], f"{ckpt}/ingest", max_files_per_trigger=max_files_per_trigger)]
+        [
+            start_ingest(
+                spark,
+                source,
+                paths["records"],
+                f"{ckpt}/ingest",
+                max_files_per_trigger=max_files_per_trigger,
+                redelivery_hours=redelivery_hours,
+            )
+        ]
     )
     follow = []
     if monitors:
