@@ -209,6 +209,10 @@ def country_category_share_as_written(spark: SparkSession, tables_dir: str) -> D
     return part_to_whole.country_category_share(_star(spark, tables_dir), as_written=True)
 
 
+def product_line_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return part_to_whole.product_line_share(_star(spark, tables_dir))
+
+
 def share_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish(part_to_whole.share_report(_star(spark, tables_dir)), "share_report")
 
@@ -283,6 +287,10 @@ def customer_rfm_clusters(spark: SparkSession, tables_dir: str, as_of=None) -> D
     return customers.customer_rfm_clusters(_star(spark, tables_dir), as_of=as_of)
 
 
+def reactivated_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.reactivated_customers(_star(spark, tables_dir))
+
+
 def order_value_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orders.order_value_bands(_star(spark, tables_dir))
 

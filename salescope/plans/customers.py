@@ -109,3 +109,23 @@ def customer_rfm_clusters(star: Star, *, as_of=None, k: int = 4, seed: int = 7)
     )
     labelled = kmeans_labels(features, ["recency_months", "frequency", "monetary"], k, seed=seed)
     return labelled.select("customer_key", "recency_months", "frequency", "monetary", "cluster").orderBy("customer_key")
+
+
+def reactivated_customers(star: Star, *, gap_months: int = 6) -> DataFrame:
+    """Per month, customers who buy again after at least ``gap_months`` without buying.
+
+    A customer's previous active month comes from a window over that
+    customer's active months (at most one row per calendar month). Columns:
+    ``active_customers``, ``reactivated_customers`` (previous active month at
+    least ``gap_months`` boundaries earlier) and their share in percent.
+    """
+    months = customer_months(star)
+    prev = F.lag("activity_month").over(Window.partitionBy("customer_key").orderBy("activity_month"))
+    gap = calendar.month_diff(F.col("prev_month"), F.col("activity_month"))
+    flagged = months.withColumn("prev_month", prev).withColumn("_back", (gap >= gap_months).cast("int"))
+    agg = flagged.groupBy(
+        F.year("activity_month").alias("order_year"), F.month("activity_month").alias("order_month")
+    ).agg(F.count(F.lit(1)).alias("active_customers"), F.coalesce(F.sum("_back"), F.lit(0)).cast("bigint").alias("reactivated_customers"))
+    return agg.withColumn(
+        "reactivated_pct", exact.percent("reactivated_customers", "active_customers", exact.SHARE)
+    ).orderBy("order_year", "order_month")
