@@ -44,6 +44,11 @@ def materialize(df):
     Used where one aggregate of the order lines feeds several branches of a
     plan (a ranking, a mean and a join back): the fact table is then scanned
     once and the branches read the checkpoint, which lives under the shared
-    ``spark.checkpoint.dir`` and survives the loss of executors.
+    ``spark.checkpoint.dir`` and survives the loss of executors. Without a
+    shared folder the plan is returned as it is and each branch recomputes
+    the aggregate: the same result, at the cost of extra scans.
     """
+    spark = df.sparkSession
+    if not (spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)):
+        return df
     return df.checkpoint(eager=True)
