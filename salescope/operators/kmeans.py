@@ -63,7 +63,7 @@ def kmeans_labels(
     zcols = [f"_z_{f}" for f in features]
     try:
         vec = VectorAssembler(inputCols=zcols, outputCol="_v").transform(z)
-        model = KMeans(k=k, seed=seed, featuresCol="_v", maxIter=20).fit(vec)
+        model = KMeans(k=k, seed=seed, featuresCol="_v", maxIter=max_iter, tol=0.0).fit(vec)
         centres = [[float(x) for x in c] for c in model.clusterCenters()]
         for _ in range(max_iter):
             assigned = z.withColumn(out, _nearest(zcols, centres))
