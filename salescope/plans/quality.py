@@ -37,31 +37,40 @@ def _dimension_checks(dim: DataFrame, key: str, prefix: str) -> DataFrame:
     )
 
 
-def _orphans(fact: DataFrame, dim: DataFrame, key: str, name: str) -> DataFrame:
-    """Fact rows whose non-null key is absent from the dimension.
+def _fact_key_checks(fact: DataFrame, dim: DataFrame, key: str, prefix: str, count_undated: bool) -> DataFrame:
+    """Null keys and orphans of one fact key, from one pass grouped by that key.
 
-    Fact rows are first counted per key, so the anti-join sees one row per
-    key and a key holding a large share of lines costs nothing extra.
+    Fact rows are counted per key first, so the join against the dimension's
+    keys sees one row per key and a key holding a large share of lines
+    costs nothing extra. Undated rows can be counted in the same pass.
     """
-    per_key = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    missing = per_key.join(dim.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_anti")
-    return missing.agg(F.coalesce(F.sum("n"), F.lit(0)).alias(name))
+    aggs = [F.count(F.lit(1)).alias("n")]
+    if count_undated:
+        aggs.append(F.count(F.when(F.col("order_date").isNull(), 1)).alias("undated"))
+    per_key = fact.groupBy(key).agg(*aggs)
+    known = dim.select(key).where(F.col(key).isNotNull()).distinct().withColumn("_known", F.lit(True))
+    marked = per_key.join(known, key, "left")
+    k, n = F.col(key), F.col("n")
+    totals = [
+        F.coalesce(F.sum(F.when(k.isNull(), n)), F.lit(0)).alias(f"fact_{prefix}_key_null"),
+        F.coalesce(F.sum(F.when(k.isNotNull() & F.col("_known").isNull(), n)), F.lit(0)).alias(f"fact_{prefix}_orphan"),
+    ]
+    if count_undated:
+        totals.insert(0, F.coalesce(F.sum("undated"), F.lit(0)).alias("fact_order_date_null"))
+    return marked.agg(*totals)
 
 
 def validate_star(star: Star) -> DataFrame:
-    """One row per integrity check with the number of failing rows."""
+    """One row per integrity check with the number of failing rows.
+
+    The fact table is read twice, once grouped by each dimension key.
+    """
     fact = star.fact
-    fact_nulls = fact.agg(
-        F.count(F.when(F.col("order_date").isNull(), 1)).alias("fact_order_date_null"),
-        F.count(F.when(F.col("customer_key").isNull(), 1)).alias("fact_customer_key_null"),
-        F.count(F.when(F.col("product_key").isNull(), 1)).alias("fact_product_key_null"),
-    )
     parts = [
         _dimension_checks(star.customers, "customer_key", "customer_key"),
         _dimension_checks(star.products, "product_key", "product_key"),
-        fact_nulls,
-        _orphans(fact, star.customers, "customer_key", "fact_customer_orphan"),
-        _orphans(fact, star.products, "product_key", "fact_product_orphan"),
+        _fact_key_checks(fact, star.customers, "customer_key", "customer", True),
+        _fact_key_checks(fact, star.products, "product_key", "product", False),
     ]
     rows = None
     for part in parts:
