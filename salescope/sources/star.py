@@ -83,6 +83,38 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, schema: T.Struct
     return reader.parquet(table_path(tables_dir, name))
 
 
+# Row counts of dimension tables, keyed by location, total length and latest
+# modification time: an unchanged table is not counted again, and any
+# rewrite of it changes the key.
+_ROW_COUNTS: dict[tuple, int] = {}
+
+
+def _table_version(spark: SparkSession, path: str) -> tuple | None:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return None
+    files = fs.listFiles(p, True)
+    length, latest, count = 0, 0, 0
+    while files.hasNext():
+        status = files.next()
+        length += status.getLen()
+        latest = max(latest, status.getModificationTime())
+        count += 1
+    return (str(fs.makeQualified(p).toString()), count, length, latest)
+
+
+def table_rows(spark: SparkSession, path: str, df: DataFrame) -> int:
+    """Row count of the table at ``path`` (read as ``df``), counted once per version."""
+    version = _table_version(spark, path)
+    if version is None:
+        return df.count()
+    if version not in _ROW_COUNTS:
+        _ROW_COUNTS[version] = df.count()
+    return _ROW_COUNTS[version]
+
+
 def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows (counted, not estimated).
 
@@ -101,6 +133,7 @@ class Star:
     customers: DataFrame
     products: DataFrame
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+    tables_dir: str | None = None
     _small: dict = field(default_factory=dict, repr=False)
 
     @classmethod
@@ -110,6 +143,7 @@ class Star:
             fact=read_table(spark, tables_dir, "fact_sales", FACT_SCHEMA),
             customers=read_table(spark, tables_dir, "dim_customers", CUSTOMER_SCHEMA),
             products=read_table(spark, tables_dir, "dim_products", PRODUCT_SCHEMA),
+            tables_dir=tables_dir,
             **kwargs,
         )
 
@@ -123,8 +157,12 @@ class Star:
 
     def _is_small(self, name: str) -> bool:
         if name not in self._small:
-            dim = self.customers if name == "customers" else self.products
-            self._small[name] = fits_broadcast(dim.select(f"{name[:-1]}_key"), self.broadcast_rows)
+            dim = (self.customers if name == "customers" else self.products).select(f"{name[:-1]}_key")
+            if self.tables_dir is None:
+                self._small[name] = fits_broadcast(dim, self.broadcast_rows)
+            else:
+                path = table_path(self.tables_dir, f"dim_{name}")
+                self._small[name] = table_rows(dim.sparkSession, path, dim) <= self.broadcast_rows
         return self._small[name]
 
     def _dim(self, name: str, columns: list[str]) -> DataFrame:
