@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salescope.sources import feed as feed_source
-from salescope.sources.star import FACT_COLUMNS, PRODUCT_COLUMNS, Star, fits_broadcast
+from salescope.sources.star import DEFAULT_BROADCAST_ROWS, FACT_COLUMNS, PRODUCT_COLUMNS, Star, fits_broadcast
 
 
 def merge_catalog(products: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def merge_catalog(products: DataFrame, catalog: DataFrame) -> DataFrame:
     return untouched.unionByName(winners)
 
 
-def upsert_lines(fact: DataFrame, lines: DataFrame, broadcast_rows: int = 2_000_000) -> DataFrame:
+def upsert_lines(fact: DataFrame, lines: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Merge validated feed lines into the fact table.
 
     For every ``(order_number, product_key)`` in ``lines`` the latest line

@@ -63,9 +63,11 @@ PRODUCT_SCHEMA = T.StructType(
 FACT_COLUMNS = [f.name for f in FACT_SCHEMA.fields]
 PRODUCT_COLUMNS = [f.name for f in PRODUCT_SCHEMA.fields]
 
-# Rows up to which a dimension may be broadcast to every task. The check is a
-# row count of the projected dimension, so the broadcast size is proven.
+# Limits up to which a dimension may be broadcast to every executor. The check
+# counts the rows and sums the widths of the projected columns, so the size of
+# what is broadcast is measured, not estimated.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -83,10 +85,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, schema: T.Struct
     return reader.parquet(table_path(tables_dir, name))
 
 
-# Row counts of dimension tables, keyed by location, total length and latest
-# modification time: an unchanged table is not counted again, and any
-# rewrite of it changes the key.
-_ROW_COUNTS: dict[tuple, int] = {}
+# Sizes of projected dimension tables, keyed by location, file count, total
+# length, latest modification time and columns: an unchanged table is not
+# measured again, and any rewrite of it changes the key.
+_SIZES: dict[tuple, tuple[int, int]] = {}
 
 
 def _table_version(spark: SparkSession, path: str) -> tuple | None:
@@ -105,24 +107,38 @@ def _table_version(spark: SparkSession, path: str) -> tuple | None:
     return (str(fs.makeQualified(p).toString()), count, length, latest)
 
 
-def table_rows(spark: SparkSession, path: str, df: DataFrame) -> int:
-    """Row count of the table at ``path`` (read as ``df``), counted once per version."""
-    version = _table_version(spark, path)
-    if version is None:
-        return df.count()
-    if version not in _ROW_COUNTS:
-        _ROW_COUNTS[version] = df.count()
-    return _ROW_COUNTS[version]
+def projected_size(df: DataFrame) -> tuple[int, int]:
+    """Rows of ``df`` and the bytes its values take (strings by UTF-8 length).
 
+    One distributed aggregate; fixed-width values count 8 bytes and every
+    row 16 more for its layout, so the sum bounds the broadcast relation.
+    """
+    widths = [
+        F.coalesce(F.octet_length(F.col(f.name)), F.lit(0))
+        if isinstance(f.dataType, T.StringType)
+        else F.lit(8)
+        for f in df.schema.fields
+    ]
+    row_bytes = sum(widths, F.lit(16))
+    r = df.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(row_bytes), F.lit(0)).alias("bytes")).first()
+    return int(r["rows"]), int(r["bytes"])
 
-def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counted, not estimated).
 
-    Callers pass a narrow projection (the key column); a Parquet row count is
-    answered from file metadata by a distributed aggregate, so the check
-    stays cheap however large the table is.
-    """
-    return df.count() <= max_rows
+def table_size(spark: SparkSession, path: str | None, df: DataFrame) -> tuple[int, int]:
+    """``projected_size`` of ``df`` read from ``path``, measured once per table version."""
+    version = _table_version(spark, path) if path else None
+    if version is None:
+        return projected_size(df)
+    key = (*version, tuple(df.columns))
+    if key not in _SIZES:
+        _SIZES[key] = projected_size(df)
+    return _SIZES[key]
+
+
+def fits_broadcast(df: DataFrame, max_rows: int, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows and ``max_bytes`` bytes (measured)."""
+    rows, size = projected_size(df)
+    return rows <= max_rows and size <= max_bytes
 
 
 @dataclass
@@ -133,6 +149,7 @@ class Star:
     customers: DataFrame
     products: DataFrame
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES
     tables_dir: str | None = None
     _small: dict = field(default_factory=dict, repr=False)
 
@@ -155,19 +172,17 @@ class Star:
 
     # -- dimension joins ---------------------------------------------------
 
-    def _is_small(self, name: str) -> bool:
-        if name not in self._small:
-            dim = (self.customers if name == "customers" else self.products).select(f"{name[:-1]}_key")
-            if self.tables_dir is None:
-                self._small[name] = fits_broadcast(dim, self.broadcast_rows)
-            else:
-                path = table_path(self.tables_dir, f"dim_{name}")
-                self._small[name] = table_rows(dim.sparkSession, path, dim) <= self.broadcast_rows
-        return self._small[name]
+    def _is_small(self, name: str, dim: DataFrame) -> bool:
+        key = (name, tuple(dim.columns))
+        if key not in self._small:
+            path = table_path(self.tables_dir, f"dim_{name}") if self.tables_dir else None
+            rows, size = table_size(dim.sparkSession, path, dim)
+            self._small[key] = rows <= self.broadcast_rows and size <= self.broadcast_bytes
+        return self._small[key]
 
     def _dim(self, name: str, columns: list[str]) -> DataFrame:
         dim = (self.customers if name == "customers" else self.products).select(*columns)
-        return F.broadcast(dim) if self._is_small(name) else dim
+        return F.broadcast(dim) if self._is_small(name, dim) else dim
 
     def with_products(self, df: DataFrame, columns: list[str] | None = None, how: str = "inner") -> DataFrame:
         """Join product attributes on ``product_key``.
