@@ -1,7 +1,5 @@
 """Boundary cases of every labelling rule at the default thresholds."""
 
-from pyspark.sql import functions as F
-
 from salescope.functions.rules import (
     DEFAULT_RULES,
     customer_category,
@@ -51,4 +49,3 @@ def test_age_and_average_and_tier(spark):
     assert vs == ["Above Average", "Below Average", "Average", "Average"]
     tier = _labels(spark, [(10, 1), (11, 3), (11, 4)], lambda: DEFAULT_RULES.tier.label("r", "o"), "r int, o long")
     assert tier == ["VIP", "New", "Regular"]
-    assert F is not None

@@ -65,15 +65,15 @@ def test_ingest_equals_batch(spark, restarted):
 
 
 @pytest.mark.parametrize(
-    "name,reader,key",
+    "name,reader",
     [
-        ("stream_hourly_arrivals", lambda s, p: feed_stream.hourly_arrivals(s, p["monitors"]), None),
-        ("stream_late_lines", lambda s, p: feed_stream.late_lines(s, p["monitors"]), None),
-        ("stream_monthly_revenue", lambda s, p: feed_stream.monthly_revenue(s, p["changes"]), None),
-        ("stream_customer_totals", lambda s, p: feed_stream.customer_totals(s, p["changes"]), None),
+        ("stream_hourly_arrivals", lambda s, p: feed_stream.hourly_arrivals(s, p["monitors"])),
+        ("stream_late_lines", lambda s, p: feed_stream.late_lines(s, p["monitors"])),
+        ("stream_monthly_revenue", lambda s, p: feed_stream.monthly_revenue(s, p["changes"])),
+        ("stream_customer_totals", lambda s, p: feed_stream.customer_totals(s, p["changes"])),
     ],
 )
-def test_stream_state_equals_batch(spark, restarted, name, reader, key):
+def test_stream_state_equals_batch(spark, restarted, name, reader):
     tables, paths = restarted
     assert compare(reader(spark, paths), tables, QUERIES[name]) is None
 
