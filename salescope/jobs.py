@@ -421,9 +421,9 @@ def stream_late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = _feed_streams(spark, tables_dir, "stream_monthly_revenue", corrections=True)
-    return feed_stream.monthly_revenue(spark, paths["changes"])
+    return feed_stream.monthly_revenue(spark, paths["totals"])
 
 
 def stream_customer_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = _feed_streams(spark, tables_dir, "stream_customer_totals", corrections=True)
-    return feed_stream.customer_totals(spark, paths["changes"])
+    return feed_stream.customer_totals(spark, paths["totals"])

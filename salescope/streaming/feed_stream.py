@@ -15,7 +15,9 @@ record:
 3. ``start_corrections`` keeps the current version of every order line
    (latest ``arrived_at``, then ``feed_id``) in state and appends a signed
    change log: ``-1`` for a replaced version and ``+1`` for the new one.
-   Monthly revenue and customer totals are exact signed aggregates of it.
+4. ``start_totals`` follows the change log and, for the customers and months
+   each micro-batch touches, appends their recomputed totals to a versioned
+   table: exact signed aggregates, with the newest version of a key current.
 
 Feed records must land in arrival order (``feed_id`` increasing), as a
 landing folder fed by the shop system does.
@@ -37,7 +39,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from salescope.sources import feed as feed_source
 from salescope.sources.feed import FEED_SCHEMA
-from salescope.sources.star import FACT_COLUMNS, FACT_SCHEMA
+from salescope.sources.star import DEFAULT_BROADCAST_ROWS, FACT_COLUMNS, FACT_SCHEMA, fits_broadcast
 
 # Ship the state functions with the job, so executors need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -338,35 +340,42 @@ def _changes(spark: SparkSession, changes: str) -> DataFrame:
     return spark.read.schema(CHANGE_SCHEMA).parquet(changes)
 
 
-def monthly_revenue(spark: SparkSession, changes: str) -> DataFrame:
-    """Monthly revenue, orders and customers over the current version of each line."""
-    ch = _changes(spark, changes).withColumn("order_date", F.date_from_unix_date("order_day"))
+MONTH = ["order_year", "order_month"]
+
+
+def monthly_from_changes(ch: DataFrame) -> DataFrame:
+    """Monthly revenue, orders and customers over the current version of each line.
+
+    Exact under corrections: sums are signed by ``weight``, and an order or a
+    customer counts in a month while its signed number of lines there is
+    positive. Months whose lines all moved away keep a row with zero lines.
+    """
+    ch = ch.withColumn("order_date", F.date_from_unix_date("order_day"))
     ch = ch.withColumn("order_year", F.year("order_date")).withColumn("order_month", F.month("order_date"))
-    month = ["order_year", "order_month"]
     w = F.col("weight")
-    revenue = ch.groupBy(*month).agg(
-        F.sum(w * F.col("sales_amount")).alias("total_revenue"), F.sum(w).alias("_lines")
-    ).where(F.col("_lines") > 0)
+    revenue = ch.groupBy(*MONTH).agg(
+        F.sum(w * F.col("sales_amount")).alias("total_revenue"), F.sum(w).alias("current_lines")
+    )
     orders = (
-        ch.groupBy(*month, "order_number").agg(F.sum(w).alias("n")).where(F.col("n") > 0)
-        .groupBy(*month).agg(F.count(F.lit(1)).alias("total_orders"))
+        ch.groupBy(*MONTH, "order_number").agg(F.sum(w).alias("n")).where(F.col("n") > 0)
+        .groupBy(*MONTH).agg(F.count(F.lit(1)).alias("total_orders"))
     )
     buyers = (
-        ch.groupBy(*month, "customer_key").agg(F.sum(w).alias("n")).where(F.col("n") > 0)
-        .groupBy(*month).agg(F.count(F.lit(1)).alias("total_customers"))
+        ch.groupBy(*MONTH, "customer_key").agg(F.sum(w).alias("n")).where(F.col("n") > 0)
+        .groupBy(*MONTH).agg(F.count(F.lit(1)).alias("total_customers"))
     )
-    out = revenue.join(orders, month, "left").join(buyers, month, "left")
+    out = revenue.join(orders, MONTH, "left").join(buyers, MONTH, "left")
     return out.select(
-        *month,
+        *MONTH,
         F.col("total_revenue").cast("bigint"),
         F.coalesce("total_orders", F.lit(0)).cast("bigint").alias("total_orders"),
         F.coalesce("total_customers", F.lit(0)).cast("bigint").alias("total_customers"),
-    ).orderBy(*month)
+        F.col("current_lines").cast("bigint"),
+    )
 
 
-def customer_totals(spark: SparkSession, changes: str) -> DataFrame:
-    """Per customer: current lines, their revenue and the latest arrival."""
-    ch = _changes(spark, changes)
+def customers_from_changes(ch: DataFrame) -> DataFrame:
+    """Per customer: current lines, their revenue and the latest arrival among them."""
     current = (
         ch.groupBy(*feed_source.LINE_KEY, "feed_id", "customer_key", "sales_amount", "arrived_us")
         .agg(F.sum("weight").alias("n"))
@@ -379,7 +388,76 @@ def customer_totals(spark: SparkSession, changes: str) -> DataFrame:
     )
     return out.select(
         "customer_key", "lines", F.col("total_revenue").cast("bigint"), F.timestamp_micros("_last").alias("last_arrived_at")
-    ).orderBy("customer_key")
+    )
+
+
+def _with_month(ch: DataFrame) -> DataFrame:
+    d = F.date_from_unix_date("order_day")
+    return ch.withColumn("order_year", F.year(d)).withColumn("order_month", F.month(d))
+
+
+def _touched_only(log: DataFrame, touched: DataFrame, key: list[str]) -> DataFrame:
+    if fits_broadcast(touched, DEFAULT_BROADCAST_ROWS):
+        touched = F.broadcast(touched)
+    return log.join(touched, key, "left_semi")
+
+
+def totals_writer(spark: SparkSession, changes: str, totals: str):
+    """foreachBatch sink keeping per-customer and per-month totals current.
+
+    For the customers and months a micro-batch of changes touches, their
+    totals are recomputed from the whole change log (only their rows are
+    read) and appended as a new version; the newest version of each key is
+    the current row. A customer left with no lines gets a row with 0 lines.
+    """
+    customer_log = versioned_log_writer(f"{totals}/customers")
+    month_log = versioned_log_writer(f"{totals}/months")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        log = _changes(spark, changes)
+        touched_customers = batch.select("customer_key").distinct()
+        fresh = customers_from_changes(_touched_only(log, touched_customers, ["customer_key"]))
+        emptied = touched_customers.join(fresh, "customer_key", "left_anti").select(
+            "customer_key",
+            F.lit(0).cast("bigint").alias("lines"),
+            F.lit(None).cast("bigint").alias("total_revenue"),
+            F.lit(None).cast("timestamp").alias("last_arrived_at"),
+        )
+        customer_log(fresh.unionByName(emptied), batch_id)
+        touched_months = _with_month(batch).select(*MONTH).distinct()
+        month_rows = _touched_only(_with_month(log), touched_months, MONTH).drop(*MONTH)
+        month_log(monthly_from_changes(month_rows), batch_id)
+
+    return write
+
+
+def start_totals(
+    spark: SparkSession,
+    changes: str,
+    totals: str,
+    checkpoint: str,
+    *,
+    available_now: bool = True,
+    trigger_seconds: int | None = None,
+) -> StreamingQuery:
+    """Start the stream that upserts changed customer and month totals."""
+    stream = spark.readStream.schema(CHANGE_SCHEMA).parquet(changes)
+    writer = stream.writeStream.foreachBatch(totals_writer(spark, changes, totals)).option(
+        "checkpointLocation", checkpoint
+    )
+    return _start(writer, available_now, trigger_seconds)
+
+
+def monthly_revenue(spark: SparkSession, totals: str) -> DataFrame:
+    """Current monthly revenue, orders and customers from the maintained totals."""
+    cur = latest_versions(spark, f"{totals}/months", MONTH).where(F.col("current_lines") > 0)
+    return cur.select(*MONTH, "total_revenue", "total_orders", "total_customers").orderBy(*MONTH)
+
+
+def customer_totals(spark: SparkSession, totals: str) -> DataFrame:
+    """Current per-customer totals from the maintained table."""
+    cur = latest_versions(spark, f"{totals}/customers", ["customer_key"]).where(F.col("lines") > 0)
+    return cur.select("customer_key", "lines", "total_revenue", "last_arrived_at").orderBy("customer_key")
 
 
 def run_until_caught_up(queries: list[StreamingQuery]) -> None:
@@ -406,7 +484,12 @@ def run_feed_streams(
     ``base`` resumes from the checkpoints and only processes new files.
     Returns the table locations.
     """
-    paths = {"records": f"{base}/records", "monitors": f"{base}/monitors", "changes": f"{base}/line_changes"}
+    paths = {
+        "records": f"{base}/records",
+        "monitors": f"{base}/monitors",
+        "changes": f"{base}/line_changes",
+        "totals": f"{base}/totals",
+    }
     ckpt = f"{base}/_checkpoints"
     run_until_caught_up(
         [
@@ -426,4 +509,6 @@ def run_feed_streams(
     if corrections:
         follow.append(start_corrections(spark, paths["records"], paths["changes"], f"{ckpt}/corrections"))
     run_until_caught_up(follow)
+    if corrections:
+        run_until_caught_up([start_totals(spark, paths["changes"], paths["totals"], f"{ckpt}/totals")])
     return paths

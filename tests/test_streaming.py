@@ -69,8 +69,8 @@ def test_ingest_equals_batch(spark, restarted):
     [
         ("stream_hourly_arrivals", lambda s, p: feed_stream.hourly_arrivals(s, p["monitors"])),
         ("stream_late_lines", lambda s, p: feed_stream.late_lines(s, p["monitors"])),
-        ("stream_monthly_revenue", lambda s, p: feed_stream.monthly_revenue(s, p["changes"])),
-        ("stream_customer_totals", lambda s, p: feed_stream.customer_totals(s, p["changes"])),
+        ("stream_monthly_revenue", lambda s, p: feed_stream.monthly_revenue(s, p["totals"])),
+        ("stream_customer_totals", lambda s, p: feed_stream.customer_totals(s, p["totals"])),
     ],
 )
 def test_stream_state_equals_batch(spark, restarted, name, reader):
@@ -78,6 +78,14 @@ def test_stream_state_equals_batch(spark, restarted, name, reader):
     assert compare(reader(spark, paths), tables, QUERIES[name]) is None
 
 
+def test_totals_equal_a_recount_of_the_change_log(spark, restarted):
+    tables, paths = restarted
+    log = spark.read.schema(feed_stream.CHANGE_SCHEMA).parquet(paths["changes"])
+    recount = feed_stream.customers_from_changes(log)
+    kept = feed_stream.customer_totals(spark, paths["totals"])
+    assert recount.exceptAll(kept).count() == 0 and kept.exceptAll(recount).count() == 0
+
+
 def test_records_add_up(spark, restarted):
     tables, paths = restarted
     hourly = feed_stream.hourly_arrivals(spark, paths["monitors"]).collect()
