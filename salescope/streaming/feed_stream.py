@@ -77,27 +77,59 @@ _VERSION_FIELDS = ["customer_key", "order_day", "sales_amount", "arrived_us", "f
 
 
 def _flag_deliveries(key, batches: Iterator[pd.DataFrame], state: GroupState, keep_ms: int | None = None):
+    """Flag every record of one delivery; only its lowest ``feed_id`` is the first.
+
+    Works batch by batch and holds back a single candidate row, so a
+    delivery resent any number of times never sits in memory as a whole.
+    """
     if state.hasTimedOut:
         # The redelivery window has passed: forget the delivery.
         state.remove()
         return
-    frames = list(batches)
-    if not frames:
-        return
-    pdf = pd.concat(frames, ignore_index=True).sort_values("feed_id", kind="stable")
-    flags = np.ones(len(pdf), dtype=bool)
-    if not state.exists:
-        flags[0] = False
-        state.update((int(pdf["feed_id"].iloc[0]),))
+    seen = state.exists
+    held = None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        if seen:
+            yield pdf.assign(is_redelivery=True)
+            continue
+        pos = int(np.argmin(pdf["feed_id"].to_numpy()))
+        low = pdf.iloc[[pos]]
+        if held is None or int(low["feed_id"].iloc[0]) < int(held["feed_id"].iloc[0]):
+            if held is not None:
+                yield held.assign(is_redelivery=True)
+            held = low
+            rest = pdf.drop(index=pdf.index[pos])
+        else:
+            rest = pdf
+        if not rest.empty:
+            yield rest.assign(is_redelivery=True)
+    if held is not None:
+        state.update((int(held["feed_id"].iloc[0]),))
         if keep_ms is not None:
             state.setTimeoutTimestamp(state.getCurrentWatermarkMs() + keep_ms)
-    pdf["is_redelivery"] = flags
-    yield pdf
+        yield held.assign(is_redelivery=False)
 
 
 def _track_versions(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["arrived_us", "feed_id"], kind="stable")
-    newest = pdf.iloc[-1]
+    """Emit the signed change when a newer version of one order line arrives.
+
+    Only the newest row seen so far is kept while reading the batches.
+    """
+    newest = None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        order = np.lexsort((pdf["feed_id"].to_numpy(), pdf["arrived_us"].to_numpy()))
+        top = pdf.iloc[order[-1]]
+        if newest is None or (int(top["arrived_us"]), int(top["feed_id"])) > (
+            int(newest["arrived_us"]),
+            int(newest["feed_id"]),
+        ):
+            newest = top
+    if newest is None:
+        return
     new = tuple(None if pd.isna(newest[c]) else int(newest[c]) for c in _VERSION_FIELDS)
     rows = []
     if state.exists:
