@@ -294,17 +294,21 @@ def start_monitors(
     """Start the hourly-arrival and arrival-day lateness aggregations."""
     rec = spark.readStream.schema(RECORD_SCHEMA).parquet(records)
     status = F.col("status")
-    hourly = rec.groupBy(F.date_trunc("hour", "arrived_at").alias("window_start")).agg(
+    # UTC hour and day from epoch seconds, whatever the session time zone.
+    seconds = F.unix_seconds("arrived_at")
+    hour_start = F.timestamp_seconds(F.floor(seconds / 3600) * 3600)
+    arrival_date = F.date_from_unix_date(F.floor(seconds / 86400).cast("int"))
+    hourly = rec.groupBy(hour_start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(status == "redelivery", 1)).alias("redeliveries"),
         F.count(F.when(status == "invalid", 1)).alias("invalid_records"),
         F.count(F.when(status == "valid", 1)).alias("valid_lines"),
     )
-    days_late = F.datediff(F.to_date("arrived_at"), F.col("order_date"))
     daily = (
         rec.where(status == "valid")
-        .withColumn("days_late", days_late)
-        .groupBy(F.to_date("arrived_at").alias("arrival_date"))
+        .withColumn("arrival_date", arrival_date)
+        .withColumn("days_late", F.datediff("arrival_date", "order_date"))
+        .groupBy("arrival_date")
         .agg(
             F.count(F.lit(1)).alias("received_lines"),
             F.count(F.when(F.col("days_late") > late_days, 1)).alias("late_lines"),
