@@ -303,6 +303,10 @@ def returns_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orders.returns_by_product(_star(spark, tables_dir))
 
 
+def basket_size_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return orders.basket_size_trend(_star(spark, tables_dir))
+
+
 def co_purchase_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orders.co_purchase_pairs(_star(spark, tables_dir))
 

@@ -149,3 +149,27 @@ def returns_by_product(star: Star) -> DataFrame:
         "gross_sales",
         exact.percent("returned_value", "gross_sales").alias("return_pct"),
     ).orderBy("product_key", "order_year")
+
+
+def basket_size_trend(star: Star) -> DataFrame:
+    """Per month of order: orders, and mean lines and distinct products per order.
+
+    An order belongs to the month of its earliest dated line. Means are
+    exact ratios rounded half away from zero to 2 decimals; null product
+    keys are not products.
+    """
+    per_order = star.dated_lines().groupBy("order_number").agg(
+        F.min("order_date").alias("first_date"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("product_key").alias("products"),
+    )
+    monthly = per_order.groupBy(
+        F.year("first_date").alias("order_year"), F.month("first_date").alias("order_month")
+    ).agg(F.count(F.lit(1)).alias("orders"), F.sum("lines").alias("lines"), F.sum("products").alias("products"))
+    return monthly.select(
+        "order_year",
+        "order_month",
+        "orders",
+        exact.mean("lines", "orders").alias("avg_lines_per_order"),
+        exact.mean("products", "orders").alias("avg_products_per_order"),
+    ).orderBy("order_year", "order_month")
