@@ -34,3 +34,20 @@ def test_publish_then_read_the_view_in_order(spark, scratch):
     df = spark.createDataFrame([(2, "b"), (1, "a")], "k int, v string")
     publish(df, "tiny_report", f"{scratch}/tiny_report")
     assert [r.k for r in spark.table("tiny_report").orderBy("k").collect()] == [1, 2]
+
+
+def test_publish_as_catalog_table_replaces_the_snapshot(spark, scratch):
+    first = spark.createDataFrame([(1,)], "k int")
+    publish(first, "tiny_table", f"{scratch}/t1", catalog_table=True)
+    second = spark.createDataFrame([(2,), (3,)], "k int")
+    publish(second, "tiny_table", f"{scratch}/t2", catalog_table=True)
+    assert sorted(r.k for r in spark.table("tiny_table").collect()) == [2, 3]
+    assert sorted(r.k for r in spark.read.parquet(f"{scratch}/t1").collect()) == [1]
+
+
+def test_command_line_runner(spark, data_root, capsys):
+    from salescope.__main__ import job_names, main
+
+    assert "yearly_sales" in job_names() and "stream_ingest_sales_feed" in job_names()
+    main(["yearly_sales", f"{data_root}/sf0.001", "--show", "3"])
+    assert "order_year" in capsys.readouterr().out
