@@ -11,6 +11,8 @@ Run one from the command line with ``python -m salescope NAME TABLES_DIR``.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 
 from salescope.plans import (
@@ -331,10 +333,15 @@ def approx_product_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_star(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
-    """Integrity checks; with ``strict``, raise when a dimension key check fails."""
-    checks = quality.validate_star(_star(spark, tables_dir))
+    """Integrity checks. A failing dimension key check raises with ``strict``
+    and is otherwise flagged with a warning (and in the returned rows)."""
+    checks = quality.validate_star(_star(spark, tables_dir)).cache()
     if strict:
         quality.require_valid_dimensions(checks)
+    else:
+        failing = quality.failing_dimension_checks(checks)
+        if failing:
+            warnings.warn(f"star schema dimension keys fail: {', '.join(failing)}", stacklevel=2)
     return checks
 
 

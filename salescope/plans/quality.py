@@ -82,12 +82,17 @@ def validate_star(star: Star) -> DataFrame:
     return rows.orderBy(order)
 
 
+def failing_dimension_checks(checks: DataFrame) -> list[str]:
+    """The dimension key checks with failing rows, as ``check=count`` texts."""
+    failing = checks.where(F.col("check").isin(DIMENSION_CHECKS) & (F.col("failing_rows") > 0)).collect()
+    return [f"{r['check']}={r['failing_rows']}" for r in failing]
+
+
 def require_valid_dimensions(checks: DataFrame) -> None:
     """Raise ``StarIntegrityError`` when a dimension key check fails."""
-    failing = checks.where(F.col("check").isin(DIMENSION_CHECKS) & (F.col("failing_rows") > 0)).collect()
+    failing = failing_dimension_checks(checks)
     if failing:
-        detail = ", ".join(f"{r['check']}={r['failing_rows']}" for r in failing)
-        raise StarIntegrityError(f"dimension key checks failed: {detail}")
+        raise StarIntegrityError(f"dimension key checks failed: {', '.join(failing)}")
 
 
 def repeated_fact_lines(star: Star) -> DataFrame:

@@ -52,3 +52,23 @@ def test_catalog_lines_made_up_for_the_test(spark):
     assert got[8].product_id is None and got[8].category is None and got[8].start_date is None
     reasons = {r.line_number: r.reason for r in quarantine.collect()}
     assert reasons == {4: "bad_start_date", 5: "empty_product_key", 6: "bad_product_key", 7: "field_count", 9: "bad_cost"}
+
+
+def test_dimension_key_failures_fail_or_flag(spark):
+    import pytest
+
+    from salescope.plans import quality
+    from salescope.sources.star import CUSTOMER_SCHEMA, FACT_SCHEMA, PRODUCT_SCHEMA
+
+    # Made-up star with a repeated customer key and a null product key.
+    star = Star(
+        fact=spark.createDataFrame([("O1", 1, 1, None, None, None, 5, 1, 5)], FACT_SCHEMA),
+        customers=spark.createDataFrame([(1,) + (None,) * 8, (1,) + (None,) * 8], CUSTOMER_SCHEMA),
+        products=spark.createDataFrame([(None,) + (None,) * 10], PRODUCT_SCHEMA),
+    )
+    checks = quality.validate_star(star)
+    got = {r.check: r.failing_rows for r in checks.collect()}
+    assert got["customer_key_repeated"] == 2 and got["product_key_null"] == 1
+    assert got["fact_order_date_null"] == 1 and got["fact_product_orphan"] == 1
+    with pytest.raises(quality.StarIntegrityError):
+        quality.require_valid_dimensions(checks)
