@@ -72,6 +72,31 @@ CHANGE_SCHEMA = T.StructType(
 
 _VERSION_FIELDS = ["customer_key", "order_day", "sales_amount", "arrived_us", "feed_id"]
 
+HOURLY_SCHEMA = T.StructType(
+    [T.StructField("window_start", T.TimestampType())]
+    + [T.StructField(c, T.LongType()) for c in ("records", "redeliveries", "invalid_records", "valid_lines")]
+)
+LATE_SCHEMA = T.StructType(
+    [
+        T.StructField("arrival_date", T.DateType()),
+        T.StructField("received_lines", T.LongType()),
+        T.StructField("late_lines", T.LongType()),
+        T.StructField("max_days_late", T.IntegerType()),
+    ]
+)
+CUSTOMER_TOTALS_SCHEMA = T.StructType(
+    [
+        T.StructField("customer_key", T.LongType()),
+        T.StructField("lines", T.LongType()),
+        T.StructField("total_revenue", T.LongType()),
+        T.StructField("last_arrived_at", T.TimestampType()),
+    ]
+)
+MONTH_TOTALS_SCHEMA = T.StructType(
+    [T.StructField("order_year", T.IntegerType()), T.StructField("order_month", T.IntegerType())]
+    + [T.StructField(c, T.LongType()) for c in ("total_revenue", "total_orders", "total_customers", "current_lines")]
+)
+
 
 # -- state functions (run on executors) ---------------------------------------
 
@@ -153,6 +178,12 @@ def _start(writer, available_now: bool, trigger_seconds: int | None) -> Streamin
     return writer.start()
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -242,6 +273,8 @@ def start_ingest(
 
 def read_records(spark: SparkSession, records: str, status: str | None = None) -> DataFrame:
     """The ingested records table (only committed micro-batches)."""
+    if not _exists(spark, records):
+        return spark.createDataFrame([], RECORD_SCHEMA)
     df = spark.read.schema(RECORD_SCHEMA).parquet(records)
     return df if status is None else df.where(F.col("status") == status)
 
@@ -274,11 +307,17 @@ def versioned_log_writer(path: str):
     return write
 
 
-def latest_versions(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
-    """Current state from a versioned log: the newest row of each key."""
-    log = spark.read.parquet(path)
+def latest_versions(spark: SparkSession, path: str, key: list[str], schema: T.StructType) -> DataFrame:
+    """Current state from a versioned log: the newest row of each key.
+
+    Before any micro-batch has written to the log, the state is empty.
+    """
+    if not _exists(spark, path):
+        return spark.createDataFrame([], schema)
+    log = spark.read.schema(T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])).parquet(path)
     newest = F.max("batch_id").over(Window.partitionBy(*key))
-    return log.withColumn("_newest", newest).where(F.col("batch_id") == F.col("_newest")).drop("_newest", "batch_id").distinct()
+    current = log.withColumn("_newest", newest).where(F.col("batch_id") == F.col("_newest"))
+    return current.drop("_newest", "batch_id").distinct()
 
 
 def start_monitors(
@@ -362,17 +401,19 @@ def start_corrections(
 
 def hourly_arrivals(spark: SparkSession, monitors: str) -> DataFrame:
     """Records, redeliveries, invalid records and valid lines per arrival hour."""
-    cur = latest_versions(spark, f"{monitors}/hourly_arrivals", ["window_start"])
+    cur = latest_versions(spark, f"{monitors}/hourly_arrivals", ["window_start"], HOURLY_SCHEMA)
     return cur.select("window_start", "records", "redeliveries", "invalid_records", "valid_lines").orderBy("window_start")
 
 
 def late_lines(spark: SparkSession, monitors: str) -> DataFrame:
     """Valid lines received per arrival day, how many were late, and the worst delay."""
-    cur = latest_versions(spark, f"{monitors}/late_lines", ["arrival_date"])
+    cur = latest_versions(spark, f"{monitors}/late_lines", ["arrival_date"], LATE_SCHEMA)
     return cur.select("arrival_date", "received_lines", "late_lines", "max_days_late").orderBy("arrival_date")
 
 
 def _changes(spark: SparkSession, changes: str) -> DataFrame:
+    if not _exists(spark, changes):
+        return spark.createDataFrame([], CHANGE_SCHEMA)
     return spark.read.schema(CHANGE_SCHEMA).parquet(changes)
 
 
@@ -486,13 +527,15 @@ def start_totals(
 
 def monthly_revenue(spark: SparkSession, totals: str) -> DataFrame:
     """Current monthly revenue, orders and customers from the maintained totals."""
-    cur = latest_versions(spark, f"{totals}/months", MONTH).where(F.col("current_lines") > 0)
+    cur = latest_versions(spark, f"{totals}/months", MONTH, MONTH_TOTALS_SCHEMA).where(F.col("current_lines") > 0)
     return cur.select(*MONTH, "total_revenue", "total_orders", "total_customers").orderBy(*MONTH)
 
 
 def customer_totals(spark: SparkSession, totals: str) -> DataFrame:
     """Current per-customer totals from the maintained table."""
-    cur = latest_versions(spark, f"{totals}/customers", ["customer_key"]).where(F.col("lines") > 0)
+    cur = latest_versions(spark, f"{totals}/customers", ["customer_key"], CUSTOMER_TOTALS_SCHEMA).where(
+        F.col("lines") > 0
+    )
     return cur.select("customer_key", "lines", "total_revenue", "last_arrived_at").orderBy("customer_key")
 
 

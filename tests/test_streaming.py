@@ -105,3 +105,14 @@ def test_expiring_delivery_state_gives_the_same_result_within_the_window(spark,
     )
     streamed = feed_stream.valid_lines(spark, paths["records"])
     assert compare(streamed, tables, QUERIES["stream_ingest_sales_feed"]) is None
+
+
+def test_streams_over_an_empty_landing_folder(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    paths = feed_stream.run_feed_streams(spark, str(landing), str(tmp_path / "streams"), monitors=True, corrections=True)
+    assert feed_stream.valid_lines(spark, paths["records"]).count() == 0
+    assert feed_stream.hourly_arrivals(spark, paths["monitors"]).count() == 0
+    assert feed_stream.late_lines(spark, paths["monitors"]).count() == 0
+    assert feed_stream.monthly_revenue(spark, paths["totals"]).count() == 0
+    assert feed_stream.customer_totals(spark, paths["totals"]).count() == 0
