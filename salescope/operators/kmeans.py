@@ -59,6 +59,8 @@ def kmeans_labels(
     tolerance: float = 1e-12,
 ) -> DataFrame:
     """Label every row of ``df`` with a cluster 0..k-1 by its standardized features."""
+    if df.limit(1).count() == 0:
+        return df.withColumn(out, F.lit(None).cast("int"))
     z = standardized(df, features).persist(StorageLevel.MEMORY_AND_DISK)
     zcols = [f"_z_{f}" for f in features]
     try:
