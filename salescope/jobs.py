@@ -293,6 +293,10 @@ def reactivated_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.reactivated_customers(_star(spark, tables_dir))
 
 
+def first_product_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.first_product_affinity(_star(spark, tables_dir))
+
+
 def order_value_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orders.order_value_bands(_star(spark, tables_dir))
 

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PAIR_SCHEMA = "item_a long, item_b long, baskets long"
+CROSS_SCHEMA = "left_item long, right_item long, baskets long"
 
 # Baskets multiplied per block, and the cell budget of one incidence block
 # (16M float32 cells, 64 MiB): a block holds fewer baskets when the catalog
@@ -74,3 +75,49 @@ def pair_counts(df: DataFrame, basket: str, item: str, min_baskets: int = 1) ->
     partial = sets.select("items").mapInPandas(_partial_counts, PAIR_SCHEMA)
     totals = partial.groupBy("item_a", "item_b").agg(F.sum("baskets").alias("baskets"))
     return totals.where(F.col("baskets") >= min_baskets)
+
+
+def _block_cross(left: list[np.ndarray], right: list[np.ndarray]) -> pd.DataFrame:
+    def incidence(sets: list[np.ndarray]):
+        sizes = np.fromiter((len(x) for x in sets), dtype=np.int64, count=len(sets))
+        flat = np.concatenate(sets).astype(np.int64) if sizes.sum() else np.zeros(0, dtype=np.int64)
+        items, cols = np.unique(flat, return_inverse=True)
+        m = np.zeros((len(sets), len(items)), dtype=np.float32)
+        m[np.repeat(np.arange(len(sets)), sizes), cols] = 1.0
+        return items, m
+
+    left_items, a = incidence(left)
+    right_items, b = incidence(right)
+    counts = a.T @ b
+    i, j = np.nonzero(counts)
+    return pd.DataFrame(
+        {"left_item": left_items[i], "right_item": right_items[j], "baskets": counts[i, j].astype(np.int64)}
+    )
+
+
+def _partial_cross(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        pairs = [
+            (np.asarray(x), np.asarray(y))
+            for x, y in zip(pdf["left_items"], pdf["right_items"])
+            if x is not None and y is not None and len(x) and len(y)
+        ]
+        if not pairs:
+            continue
+        width = len(np.unique(np.concatenate([x for x, _ in pairs]))) + len(np.unique(np.concatenate([y for _, y in pairs])))
+        step = max(1, min(_BLOCK, _CELLS // max(width, 1)))
+        for start in range(0, len(pairs), step):
+            block = pairs[start : start + step]
+            yield _block_cross([x for x, _ in block], [y for _, y in block])
+
+
+def cross_counts(df: DataFrame, left: str, right: str) -> DataFrame:
+    """For rows holding two item sets, count rows per (left item, right item).
+
+    ``left`` and ``right`` are array columns of item codes (each set bounded
+    by a catalog). The result ``left_item, right_item, baskets`` is the
+    product of the two incidence matrices, computed per task and summed.
+    """
+    sets = df.select(F.col(left).alias("left_items"), F.col(right).alias("right_items"))
+    partial = sets.mapInPandas(_partial_cross, CROSS_SCHEMA)
+    return partial.groupBy("left_item", "right_item").agg(F.sum("baskets").alias("baskets"))

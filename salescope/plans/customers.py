@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescope.functions import calendar, exact
+from salescope.operators.cooccurrence import cross_counts
 from salescope.operators.kmeans import kmeans_labels
 from salescope.operators.measures import summarize
 from salescope.sources.star import Star
@@ -129,3 +130,45 @@ def reactivated_customers(star: Star, *, gap_months: int = 6) -> DataFrame:
     return agg.withColumn(
         "reactivated_pct", exact.percent("reactivated_customers", "active_customers", exact.SHARE)
     ).orderBy("order_year", "order_month")
+
+
+def first_product_affinity(star: Star) -> DataFrame:
+    """Which categories customers start with, and which they buy afterwards.
+
+    A customer's first day is the earliest order date of their lines (known
+    customers and products only). ``first_category`` is a category bought
+    on that day; ``later_category`` one bought on any later day. Per pair:
+    ``customers`` with both, ``first_customers`` who started with the first
+    category, and ``pct_of_first``, the share of those who later bought the
+    second (2 decimals). A null category is a category of its own.
+    """
+    lines = star.with_customers(star.with_products(star.dated_lines(), ["category"]), [])
+    codes = star.products.select("category").distinct()
+    codes = F.broadcast(codes.withColumn("_code", F.row_number().over(Window.orderBy(F.col("category").asc_nulls_first())).cast("long")))
+    per_category = lines.groupBy("customer_key", "category").agg(
+        F.min("order_date").alias("first_seen"), F.max("order_date").alias("last_seen")
+    )
+    per_category = per_category.join(codes, per_category["category"].eqNullSafe(codes["category"])).drop(codes["category"])
+    start = F.min("first_seen").over(Window.partitionBy("customer_key"))
+    flagged = per_category.withColumn("_start", start)
+    sets = flagged.groupBy("customer_key").agg(
+        F.collect_set(F.when(F.col("first_seen") == F.col("_start"), F.col("_code"))).alias("first_codes"),
+        F.collect_set(F.when(F.col("last_seen") > F.col("_start"), F.col("_code"))).alias("later_codes"),
+    )
+    pairs = cross_counts(sets, "first_codes", "later_codes")
+    starters = sets.select(F.explode("first_codes").alias("left_item")).groupBy("left_item").agg(
+        F.count(F.lit(1)).alias("first_customers")
+    )
+    names = codes.select(F.col("_code"), F.col("category"))
+    out = (
+        pairs.join(starters, "left_item")
+        .join(names.withColumnRenamed("_code", "left_item").withColumnRenamed("category", "first_category"), "left_item")
+        .join(names.withColumnRenamed("_code", "right_item").withColumnRenamed("category", "later_category"), "right_item")
+    )
+    return out.select(
+        "first_category",
+        "later_category",
+        F.col("baskets").alias("customers"),
+        "first_customers",
+        exact.percent("baskets", "first_customers", exact.SHARE).alias("pct_of_first"),
+    ).orderBy(F.col("first_category").asc_nulls_first(), F.col("customers").desc(), F.col("later_category").asc_nulls_first())

@@ -32,3 +32,18 @@ def test_pair_counts_match_brute_force(spark):
     got5 = {(r.item_a, r.item_b): r.baskets for r in pair_counts(df, "order_number", "product_key", 5).collect()}
     assert got5 == at_least
     assert all(a < b for a, b in got)
+
+
+def test_cross_counts_match_brute_force(spark):
+    from salescope.operators.cooccurrence import cross_counts
+
+    rng = random.Random(5)
+    rows = []
+    for _ in range(500):
+        left = sorted(set(rng.sample(range(8), rng.randint(0, 3))))
+        right = sorted(set(rng.sample(range(8), rng.randint(0, 4))))
+        rows.append((left, right))
+    expected = Counter((a, b) for left, right in rows for a in left for b in right)
+    df = spark.createDataFrame(rows, "l array<long>, r array<long>").repartition(5)
+    got = {(r.left_item, r.right_item): r.baskets for r in cross_counts(df, "l", "r").collect()}
+    assert got == dict(expected)
