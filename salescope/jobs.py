@@ -297,6 +297,10 @@ def first_product_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.first_product_affinity(_star(spark, tables_dir))
 
 
+def lapsed_customers_by_country(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    return customers.lapsed_customers_by_country(_star(spark, tables_dir), as_of=as_of)
+
+
 def order_value_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orders.order_value_bands(_star(spark, tables_dir))
 

@@ -172,3 +172,21 @@ def first_product_affinity(star: Star) -> DataFrame:
         "first_customers",
         exact.percent("baskets", "first_customers", exact.SHARE).alias("pct_of_first"),
     ).orderBy(F.col("first_category").asc_nulls_first(), F.col("customers").desc(), F.col("later_category").asc_nulls_first())
+
+
+def lapsed_customers_by_country(star: Star, *, as_of=None, lapse_months: int = 12) -> DataFrame:
+    """Per country: buying customers and those whose last order lapsed.
+
+    A customer has lapsed when at least ``lapse_months`` month boundaries
+    separate their last order date from ``as_of``. Lines are reduced to one
+    row per customer before the customer join.
+    """
+    last = summarize(star.dated_lines(), ["customer_key"], ["last_order_date"])
+    joined = star.with_customers(last, ["country"])
+    lapsed = (calendar.month_diff("last_order_date", calendar.as_of_date(as_of)) >= lapse_months).cast("int")
+    agg = joined.groupBy("country").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum(lapsed).cast("bigint").alias("lapsed_customers")
+    )
+    return agg.withColumn("lapsed_pct", exact.percent("lapsed_customers", "customers", exact.SHARE)).orderBy(
+        F.col("country").asc_nulls_first()
+    )

@@ -147,3 +147,10 @@ def test_global_rank_in_performance_report(star):
     rows = {r.customer_key: r for r in performance.customer_performance_report(star).collect()}
     assert {k: r.revenue_rank for k, r in rows.items()} == {1: 1, 2: 2, 3: 3, 4: 2}
     assert {r.customer_segment for r in rows.values()} == {"VIP"}
+
+
+def test_lapsed_customers_by_country(star):
+    from salescope.plans.customers import lapsed_customers_by_country
+
+    rows = {r.country: (r.customers, r.lapsed_customers, r.lapsed_pct) for r in lapsed_customers_by_country(star, as_of="2012-06-01").collect()}
+    assert rows == {"DE": (2, 1, Decimal("50.00")), "FR": (1, 0, Decimal("0.00")), None: (1, 0, Decimal("0.00"))}
