@@ -53,3 +53,19 @@ def test_quantiles_within_rank_bound(spark, data_root):
         target = math.ceil(r.quantile * n)
         ranks = [i + 1 for i, v in enumerate(totals) if v == r.revenue_at]
         assert ranks and min(abs(x - target) for x in ranks) <= 0.01 * n
+
+
+def test_approx_product_buyers_within_five_percent_and_exact_revenue(spark, data_root):
+    star = Star.load(spark, f"{data_root}/sf0.01")
+    approx = {r.product_key: r for r in orders.approx_product_buyers(star).collect()}
+    exact_rows = (
+        star.with_products(star.dated_lines(), ["product_name"])
+        .groupBy("product_key")
+        .agg(F.count_distinct("customer_key").alias("n"), F.sum("sales_amount").alias("rev"))
+        .collect()
+    )
+    assert set(approx) == {r.product_key for r in exact_rows}
+    for r in exact_rows:
+        got = approx[r.product_key]
+        assert got.total_revenue == r.rev
+        assert abs(got.approx_customers - r.n) <= 0.05 * r.n
