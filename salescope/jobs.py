@@ -44,54 +44,67 @@ def _star(spark: SparkSession, tables_dir: str) -> Star:
 
 
 def yearly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, orders, customers and quantity per order year."""
     return trends.yearly_sales(_star(spark, tables_dir))
 
 
 def yearly_sales_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, orders, customers and quantity per order year, in the legacy form."""
     return trends.yearly_sales(_star(spark, tables_dir), as_written=True)
 
 
 def monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, orders and customers per year and month present."""
     return trends.monthly_sales(_star(spark, tables_dir))
 
 
 def yoy_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly revenue against the preceding year row present."""
     return trends.yoy_revenue(_star(spark, tables_dir))
 
 
 def yoy_revenue_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly revenue against the preceding year row present, in the legacy form."""
     return trends.yoy_revenue(_star(spark, tables_dir), as_written=True)
 
 
 def weekday_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, distinct orders and revenue per order for each weekday."""
     return trends.weekday_sales(_star(spark, tables_dir))
 
 
 def weekday_sales_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, distinct orders and revenue per order for each weekday, in the legacy form."""
     return trends.weekday_sales(_star(spark, tables_dir), as_written=True)
 
 
 def rolling_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue and its trailing mean over the last ``periods`` rows."""
     return trends.rolling_revenue(_star(spark, tables_dir))
 
 
 def rolling_revenue_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue and its trailing mean over the last ``periods`` rows, in the legacy form."""
     return trends.rolling_revenue(_star(spark, tables_dir), as_written=True)
 
 
 def monthly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly measures, month-over-month change and a trailing mean."""
     return publish(trends.monthly_report(_star(spark, tables_dir)), "monthly_report")
 
 
 def monthly_report_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly measures, month-over-month change and a trailing mean, in the legacy form."""
     return publish(trends.monthly_report(_star(spark, tables_dir), as_written=True), "monthly_report_as_written")
 
 
 def discount_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List value against booked revenue per month, to size discounts."""
     return trends.discount_by_month(_star(spark, tables_dir))
 
 
 def category_yoy_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly revenue per product category against the category's prior year row."""
     return trends.category_yoy_revenue(_star(spark, tables_dir))
 
 
@@ -99,34 +112,42 @@ def category_yoy_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def running_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue and its running total across all months."""
     return cumulative.running_revenue(_star(spark, tables_dir))
 
 
 def running_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running totals of monthly revenue, orders, customers and quantity."""
     return cumulative.running_metrics(_star(spark, tables_dir))
 
 
 def ytd_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue with an all-time and a year-to-date running total."""
     return cumulative.ytd_revenue(_star(spark, tables_dir))
 
 
 def category_running_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue per product category with a running total per category."""
     return cumulative.category_running_revenue(_star(spark, tables_dir))
 
 
 def category_rolling_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue per category with a trailing mean within the category."""
     return cumulative.category_rolling_revenue(_star(spark, tables_dir))
 
 
 def country_running_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue per customer country with all-time and yearly running totals."""
     return cumulative.country_running_revenue(_star(spark, tables_dir))
 
 
 def cumulative_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category and month: measures, running and year-to-date totals, share."""
     return publish(cumulative.cumulative_report(_star(spark, tables_dir)), "cumulative_report")
 
 
 def cumulative_report_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category and month: measures, running and year-to-date totals, share, in the legacy form."""
     df = cumulative.cumulative_report(_star(spark, tables_dir), as_written=True)
     return publish(df, "cumulative_report_as_written")
 
@@ -135,48 +156,59 @@ def cumulative_report_as_written(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def top_bottom_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers with the ``k`` highest and ``k`` lowest distinct revenues."""
     return performance.top_bottom_customers(_star(spark, tables_dir))
 
 
 def top_bottom_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products with the ``k`` highest and ``k`` lowest distinct revenues."""
     return performance.top_bottom_products(_star(spark, tables_dir))
 
 
 def top_bottom_products_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products with the ``k`` highest and ``k`` lowest distinct revenues, in the legacy form."""
     return performance.top_bottom_products(_star(spark, tables_dir), as_written=True)
 
 
 def customer_vs_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each buying customer's revenue against the mean over buying customers."""
     return performance.customer_vs_average(_star(spark, tables_dir))
 
 
 def customer_vs_average_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each buying customer's revenue against the mean over buying customers, in the legacy form."""
     return performance.customer_vs_average(_star(spark, tables_dir), as_written=True)
 
 
 def product_vs_category_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sold product's revenue against the mean over its category's sold products."""
     return performance.product_vs_category_average(_star(spark, tables_dir))
 
 
 def product_vs_category_average_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sold product's revenue against the mean over its category's sold products, in the legacy form."""
     return performance.product_vs_category_average(_star(spark, tables_dir), as_written=True)
 
 
 def customer_performance_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer: revenue, orders, products, order value, global rank,"""
     df = performance.customer_performance_report(_star(spark, tables_dir))
     return publish(df, "customer_performance_report")
 
 
 def customer_performance_report_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer: revenue, orders, products, order value, global rank,, in the legacy form."""
     df = performance.customer_performance_report(_star(spark, tables_dir), as_written=True)
     return publish(df, "customer_performance_report_as_written")
 
 
 def top_products_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The best-selling products within each category, keeping ties."""
     return performance.top_products_per_category(_star(spark, tables_dir))
 
 
 def product_rank_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product's yearly revenue rank and its move from the calendar year before."""
     return performance.product_rank_movement(_star(spark, tables_dir))
 
 
@@ -184,46 +216,57 @@ def product_rank_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def category_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product category's share of total revenue."""
     return part_to_whole.category_share(_star(spark, tables_dir))
 
 
 def category_share_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product category's share of total revenue, in the legacy form."""
     return part_to_whole.category_share(_star(spark, tables_dir), as_written=True)
 
 
 def country_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer country's buyers, revenue, share and revenue rank."""
     return part_to_whole.country_share(_star(spark, tables_dir))
 
 
 def country_share_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer country's buyers, revenue, share and revenue rank, in the legacy form."""
     return part_to_whole.country_share(_star(spark, tables_dir), as_written=True)
 
 
 def subcategory_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each subcategory's share of total revenue and of its category."""
     return part_to_whole.subcategory_share(_star(spark, tables_dir))
 
 
 def country_category_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue of each country and category as a share of the country and the total."""
     return part_to_whole.country_category_share(_star(spark, tables_dir))
 
 
 def country_category_share_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue of each country and category as a share of the country and the total, in the legacy form."""
     return part_to_whole.country_category_share(_star(spark, tables_dir), as_written=True)
 
 
 def product_line_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue of each product line within each category, as a share of the category."""
     return part_to_whole.product_line_share(_star(spark, tables_dir))
 
 
 def share_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category, subcategory and country: revenue, orders, shares and ranks."""
     return publish(part_to_whole.share_report(_star(spark, tables_dir)), "share_report")
 
 
 def age_group_country_share(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Buyers and revenue per country and age group, with the share of the country."""
     return part_to_whole.age_group_country_share(_star(spark, tables_dir), as_of=as_of)
 
 
 def segment_category_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each customer category splits its revenue across product categories."""
     star = _star(spark, tables_dir)
     return part_to_whole.segment_category_mix(star, segmentation.customer_categories(star))
 
@@ -232,40 +275,49 @@ def segment_category_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_spend_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every fact customer key (null included) by total spend."""
     return segmentation.customer_spend_segments(_star(spark, tables_dir))
 
 
 def customer_spend_segments_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every fact customer key (null included) by total spend, in the legacy form."""
     return segmentation.customer_spend_segments(_star(spark, tables_dir), as_written=True)
 
 
 def customer_engagement_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buying customers by order count and active lifespan."""
     return segmentation.customer_engagement_segments(_star(spark, tables_dir))
 
 
 def product_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sold product's cost tier and revenue tier."""
     return segmentation.product_segments(_star(spark, tables_dir))
 
 
 def product_segments_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sold product's cost tier and revenue tier, in the legacy form."""
     return segmentation.product_segments(_star(spark, tables_dir), as_written=True)
 
 
 def customer_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spend tier and engagement tier of each buying customer, combined into a category."""
     return segmentation.customer_categories_report(_star(spark, tables_dir))
 
 
 def customer_segmentation_report(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Published customer segmentation with age and age group at ``as_of``."""
     df = segmentation.customer_segmentation_report(_star(spark, tables_dir), as_of=as_of)
     return publish(df, "customer_segmentation_report")
 
 
 def product_segmentation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published product segmentation: tiers, orders and distinct buyers."""
     df = segmentation.product_segmentation_report(_star(spark, tables_dir))
     return publish(df, "product_segmentation_report")
 
 
 def product_segmentation_report_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published product segmentation: tiers, orders and distinct buyers, in the legacy form."""
     df = segmentation.product_segmentation_report(_star(spark, tables_dir), as_written=True)
     return publish(df, "product_segmentation_report_as_written")
 
@@ -274,66 +326,82 @@ def product_segmentation_report_as_written(spark: SparkSession, tables_dir: str)
 
 
 def customer_lifetime_profile(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """One profile row per buying customer known to the customer dimension."""
     return customers.customer_lifetime_profile(_star(spark, tables_dir), as_of=as_of)
 
 
 def monthly_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of each first-purchase cohort buy in each later month."""
     return customers.monthly_cohort_retention(_star(spark, tables_dir))
 
 
 def new_vs_returning_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month: active customers, first-time buyers and returning buyers."""
     return customers.new_vs_returning_monthly(_star(spark, tables_dir))
 
 
 def customer_rfm_clusters(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Cluster buying customers by recency, frequency and monetary value."""
     return customers.customer_rfm_clusters(_star(spark, tables_dir), as_of=as_of)
 
 
 def reactivated_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month, customers who buy again after at least ``gap_months`` without buying."""
     return customers.reactivated_customers(_star(spark, tables_dir))
 
 
 def first_product_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which categories customers start with, and which they buy afterwards."""
     return customers.first_product_affinity(_star(spark, tables_dir))
 
 
 def lapsed_customers_by_country(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Per country: buying customers and those whose last order lapsed."""
     return customers.lapsed_customers_by_country(_star(spark, tables_dir), as_of=as_of)
 
 
 def order_value_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and their revenue per order year and value band."""
     return orders.order_value_bands(_star(spark, tables_dir))
 
 
 def shipping_lead_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly fulfilment: shipped lines, mean days to ship, late and impossible ship dates."""
     return orders.shipping_lead_times(_star(spark, tables_dir))
 
 
 def returns_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returned value per product and year against the product's gross sales."""
     return orders.returns_by_product(_star(spark, tables_dir))
 
 
 def basket_size_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month of order: orders, and mean lines and distinct products per order."""
     return orders.basket_size_trend(_star(spark, tables_dir))
 
 
 def co_purchase_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products bought together in at least ``min_orders`` orders."""
     return orders.co_purchase_pairs(_star(spark, tables_dir))
 
 
 def sample_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A reproducible random sample of whole orders, with every line of each."""
     return orders.sample_orders(_star(spark, tables_dir))
 
 
 def approx_monthly_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact monthly revenue with an approximate distinct customer count."""
     return orders.approx_monthly_customers(_star(spark, tables_dir))
 
 
 def approx_customer_revenue_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate deciles of revenue per customer, with the customer count."""
     return orders.approx_customer_revenue_quantiles(_star(spark, tables_dir))
 
 
 def approx_product_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact revenue and approximate distinct buyers per product."""
     return orders.approx_product_buyers(_star(spark, tables_dir))
 
 
@@ -354,6 +422,7 @@ def validate_star(spark: SparkSession, tables_dir: str, strict: bool = False) ->
 
 
 def repeated_fact_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines occurring more than once as identical rows, with their count."""
     return quality.repeated_fact_lines(_star(spark, tables_dir))
 
 
@@ -429,20 +498,24 @@ def stream_ingest_sales_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_hourly_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records, redeliveries, invalid records and valid lines per arrival hour."""
     paths = _feed_streams(spark, tables_dir, "stream_hourly_arrivals", monitors=True)
     return feed_stream.hourly_arrivals(spark, paths["monitors"])
 
 
 def stream_late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid lines received per arrival day, how many were late, and the worst delay."""
     paths = _feed_streams(spark, tables_dir, "stream_late_lines", monitors=True)
     return feed_stream.late_lines(spark, paths["monitors"])
 
 
 def stream_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current monthly revenue, orders and customers from the maintained totals."""
     paths = _feed_streams(spark, tables_dir, "stream_monthly_revenue", corrections=True)
     return feed_stream.monthly_revenue(spark, paths["totals"])
 
 
 def stream_customer_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current per-customer totals from the maintained table."""
     paths = _feed_streams(spark, tables_dir, "stream_customer_totals", corrections=True)
     return feed_stream.customer_totals(spark, paths["totals"])
