@@ -116,3 +116,27 @@ def test_streams_over_an_empty_landing_folder(spark, tmp_path):
     assert feed_stream.late_lines(spark, paths["monitors"]).count() == 0
     assert feed_stream.monthly_revenue(spark, paths["totals"]).count() == 0
     assert feed_stream.customer_totals(spark, paths["totals"]).count() == 0
+
+
+def test_restarted_streams_on_the_odd_tables(spark, data_root, tmp_path):
+    tables = f"{data_root}/odd"
+    staged, landing = tmp_path / "staged", tmp_path / "landing"
+    staged.mkdir()
+    landing.mkdir()
+    files = _land(f"{tables}/sales_feed.parquet", str(staged), 5)
+    base = str(tmp_path / "streams")
+    for i, f in enumerate(files[:2]):
+        _arrive(f, landing, i)
+    feed_stream.run_feed_streams(spark, str(landing), base, monitors=True, corrections=True, max_files_per_trigger=2)
+    for i, f in enumerate(files[2:], start=2):
+        _arrive(f, landing, i)
+    paths = feed_stream.run_feed_streams(spark, str(landing), base, monitors=True, corrections=True, max_files_per_trigger=2)
+    checks = {
+        "stream_ingest_sales_feed": feed_stream.valid_lines(spark, paths["records"]),
+        "stream_hourly_arrivals": feed_stream.hourly_arrivals(spark, paths["monitors"]),
+        "stream_late_lines": feed_stream.late_lines(spark, paths["monitors"]),
+        "stream_monthly_revenue": feed_stream.monthly_revenue(spark, paths["totals"]),
+        "stream_customer_totals": feed_stream.customer_totals(spark, paths["totals"]),
+    }
+    for name, df in checks.items():
+        assert compare(df, tables, QUERIES[name]) is None, name
