@@ -47,3 +47,15 @@ def test_cross_counts_match_brute_force(spark):
     df = spark.createDataFrame(rows, "l array<long>, r array<long>").repartition(5)
     got = {(r.left_item, r.right_item): r.baskets for r in cross_counts(df, "l", "r").collect()}
     assert got == dict(expected)
+
+
+def test_pair_counts_do_not_depend_on_block_size(spark, monkeypatch):
+    from salescope.operators import cooccurrence
+
+    rng = random.Random(17)
+    rows = [(f"O{o}", p) for o in range(120) for p in rng.sample(range(1, 40), rng.randint(1, 6))]
+    df = spark.createDataFrame(rows, "order_number string, product_key long")
+    wide = {(r.item_a, r.item_b): r.baskets for r in pair_counts(df, "order_number", "product_key").collect()}
+    monkeypatch.setattr(cooccurrence, "_CELLS", 4)  # forces one basket per block
+    narrow = {(r.item_a, r.item_b): r.baskets for r in pair_counts(df, "order_number", "product_key").collect()}
+    assert wide == narrow and wide
