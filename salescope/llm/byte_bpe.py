@@ -38,7 +38,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 class Transducer:
     """Encodes byte strings by the ranks of a vocabulary that holds all 256 single bytes."""
 
-    def __init__(self, ranks: dict[bytes, int], most_states: int = 1 << 18):
+    def __init__(self, ranks: dict[bytes, int], most_states: int = 1 << 17):
         self.ranks, self.most_states = ranks, most_states
         self.bytes_of = {rank: token for token, rank in ranks.items()}
         self._halves: dict[int, tuple[int, int]] = {}
@@ -104,7 +104,7 @@ class Transducer:
                 right_gone, right = right, self.halves(right)[0]
             else:
                 left_gone, left = left, self.halves(left)[1]
-        if len(self._follows) > 4 * self.most_states:
+        if len(self._follows) > 2 * self.most_states:
             self._follows.clear()
         self._follows[key] = apart
         return apart

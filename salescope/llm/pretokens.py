@@ -17,7 +17,7 @@ split = regex.compile(_EXACT).findall
 class BoundedCache(dict):
     """Results of ``make`` by key, emptied when it holds ``limit`` of them."""
 
-    def __init__(self, make, limit: int = 1 << 19):
+    def __init__(self, make, limit: int = 1 << 18):
         super().__init__()
         self._make, self._limit = make, limit
 

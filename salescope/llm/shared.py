@@ -54,10 +54,12 @@ def frequent_values(df: DataFrame, column: str, most: int) -> DataFrame:
 
     A value held by more than one in ``4 * most`` rows is always known to the
     summaries behind this. They are of bounded size, one for each task, and
-    merge in two levels, so that no task reads all of them.
+    merge in two levels, so that no task reads all of them. Nulls do not count.
     """
-    tracked = 4 * most
-    parts = df.groupBy(F.expr("spark_partition_id() % 256").alias("part"))
+    tracked = 4 * most + 4
+    # Empty summaries cannot be merged: a null makes sure that there is a row, and one partition that it is met.
+    null = df.sparkSession.range(1).select(F.lit(None).cast(df.schema[column].dataType).alias(column))
+    parts = df.select(column).unionByName(null).groupBy(F.expr("spark_partition_id() % 256").alias("part"))
     parts = parts.agg(F.expr(f"approx_top_k_accumulate({column}, {tracked})").alias("summary"))
-    top = parts.agg(F.expr(f"approx_top_k_combine(summary, {tracked})").alias("summary"))
-    return top.select(F.expr(f"inline(approx_top_k_estimate(summary, {most}))")).toDF("value", "count")
+    top = parts.repartition(1).agg(F.expr(f"approx_top_k_combine(summary, {tracked})").alias("summary"))
+    return top.select(F.expr(f"inline(approx_top_k_estimate(summary, {most + 1}))")).toDF("value", "count").filter("value is not null")
