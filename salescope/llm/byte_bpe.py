@@ -21,9 +21,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from salescope.llm.pretokens import BoundedCache, split
+from salescope.llm.word_hashes import small_batches
 
 NEVER = 1 << 62
 LOW = (1 << 32) - 1
@@ -179,11 +179,22 @@ def _worker_cache(shared) -> BoundedCache:
     return BoundedCache(lambda piece: np.array(encode(piece.encode()), "<u4").tobytes())
 
 
-def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _decode(ids: pa.Scalar, vocabulary: dict[int, bytes]) -> str | None:
+    if not ids.is_valid:
+        return None
+    tokens = np.frombuffer(ids.as_buffer(), "<u4")
+    chunks = (tokens[k : k + 65536].tolist() for k in range(0, len(tokens), 65536))
+    return "".join(decode_stream(chunks, vocabulary))
+
+
+def encode_texts(
+    docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text", decoded: bool = False
+) -> DataFrame:
     """Encode whole texts by a rank file, each pre-token by itself.
 
     Returns the id and ``token_ids``, a binary of little-endian unsigned 32-bit
-    ids (4 bytes a token). A null text is an empty one and gives no ids. The
+    ids (4 bytes a token); with ``decoded`` also the ``decoded`` text of these
+    ids, to check the round trip. A null text is an empty one and has no ids. The
     vocabulary is read where the job starts and broadcast; its size is that of
     the file.
     """
@@ -191,17 +202,22 @@ def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of = _worker_cache(shared).__getitem__
-        for batch in batches:
-            ids = [b"".join(map(ids_of, split(text.as_py()))) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["id", "token_ids"])
+        vocabulary = {rank: token for token, rank in shared.value.items()}
+        for batch in small_batches(batches, 1):
+            ids = pa.array([b"".join(map(ids_of, split(text.as_py()))) for text in batch.column(1)], pa.binary())
+            columns = {"id": batch.column(0), "token_ids": ids}
+            if decoded:
+                columns["decoded"] = pa.array([_decode(i, vocabulary) for i in ids], pa.string())
+            yield pa.RecordBatch.from_pydict(columns)
 
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     kind = docs.schema[id_col].dataType.simpleString()
-    return rows.mapInArrow(run, f"id {kind}, token_ids binary").withColumnRenamed("id", id_col)
+    schema = f"id {kind}, token_ids binary" + ", decoded string" * decoded
+    return rows.mapInArrow(run, schema).withColumnRenamed("id", id_col)
 
 
-def decode_texts(encoded: DataFrame, ranks_path: str, id_col: str = "doc_id", keep: tuple[str, ...] = ()) -> DataFrame:
-    """The id, columns to ``keep`` and ``text`` of rows that ``encode_texts`` made; null ids give a null text.
+def decode_texts(encoded: DataFrame, ranks_path: str, id_col: str = "doc_id") -> DataFrame:
+    """The id and ``text`` of rows that ``encode_texts`` made; null ids give a null text.
 
     Bytes that are no UTF-8, as at the end of a cut sequence, become U+FFFD.
     """
@@ -209,18 +225,10 @@ def decode_texts(encoded: DataFrame, ranks_path: str, id_col: str = "doc_id", ke
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = shared.value
-        for batch in batches:
-            texts = []
-            for ids in batch.column(0):
-                if not ids.is_valid:
-                    texts.append(None)
-                    continue
-                tokens = np.frombuffer(ids.as_buffer(), "<u4")
-                chunks = (tokens[k : k + 65536].tolist() for k in range(0, len(tokens), 65536))
-                texts.append("".join(decode_stream(chunks, vocabulary)))
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(texts, pa.string())], [*names, "text"])
-
-    names = [id_col, *keep]
-    rows = encoded.select("token_ids", *names)
-    schema = StructType([*(encoded.schema[name] for name in names), StructField("text", StringType())])
-    return rows.toDF("ids", *names).mapInArrow(run, schema)
+        for batch in small_batches(batches, 0):
+            texts = [_decode(ids, vocabulary) for ids in batch.column(0)]
+            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(texts, pa.string())], ["id", "text"])
+
+    rows = encoded.select("token_ids", F.col(id_col).alias("id"))
+    kind = encoded.schema[id_col].dataType.simpleString()
+    return rows.mapInArrow(run, f"id {kind}, text string").withColumnRenamed("id", id_col)

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.llm.byte_bpe import decode_texts, encode_texts
+from salescope.llm.byte_bpe import encode_texts
 from salescope.llm.chat_format import chat_digests, format_chats
 from salescope.llm.contamination import find_contamination
 from salescope.llm.exact_duplicates import exact_duplicates
@@ -54,11 +54,10 @@ def find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode and decode every document; token counts and digests of both directions."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    encoded = encode_texts(table(spark, tables_dir, "documents"), ranks)
-    decoded = decode_texts(encoded, ranks, keep=("token_ids",))
-    return decoded.select(
+    encoded = encode_texts(table(spark, tables_dir, "documents"), ranks, decoded=True)
+    return encoded.select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2(F.encode("text", "UTF-8"), 256).alias("decoded_sha256"),
+        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"),
     )
 
 

@@ -20,6 +20,7 @@ from tokenizers import Tokenizer
 
 from salescope.llm.pretokens import BoundedCache, split
 from salescope.llm.shared import frequent_values
+from salescope.llm.word_hashes import small_batches
 
 
 def _counter(definition: str):
@@ -78,7 +79,7 @@ def token_counts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         length = _worker_tables(shared).__getitem__
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             counts = []
             for text in batch.column(1):
                 parts = special.split(text.as_py()) if special else [text.as_py()]
