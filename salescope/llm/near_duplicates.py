@@ -1,11 +1,11 @@
 """Near-duplicate documents by SetSketch registers, banding and exact confirmation.
 
 A document is its set of distinct five-word shingles. Its sketch holds, for
-each of 128 hash functions, the smallest hash over the set on an exponentially
+each of 336 hash functions, the smallest hash over the set on an exponentially
 spaced, truncated scale (SetSketch): sketches of parts merge by a maximum, and
-equal registers are as likely as the sets are similar. Four registers make a
-band; documents that agree in any of 32 bands are candidates (a pair at a
-similarity of 0.75 is missed once in 200,000). The likelihood of the two
+equal registers are as likely as the sets are similar. Six registers make a
+band; documents that agree in any of 56 bands are candidates (a pair at a
+similarity of 0.75 is missed once in 60,000). The likelihood of the two
 sketches, given the known set sizes, drops pairs that are far from similar,
 and the full sets decide the others.
 
@@ -32,12 +32,13 @@ from salescope.llm.shared import small_side, store
 from salescope.llm.word_hashes import mix, shingle_sets, small_batches
 from salescope.session import materialize
 
-REGISTERS, BAND = 128, 4
+REGISTERS, BAND = 336, 6
 SPACING = np.log(1.001)  # of neighbouring register values
 RATE = 20.0
 TOP = 2**16 - 1
 _random = np.random.default_rng(21)
 _FACTORS = _random.integers(0, 2**32, REGISTERS, dtype=np.uint32) | np.uint32(1)
+_BAND_FACTORS = _random.integers(1, 2**63, BAND, dtype=np.uint64)
 _FLIPS = _random.integers(0, 2**32, REGISTERS, dtype=np.uint32)
 
 
@@ -74,8 +75,8 @@ def _sketch_batches(width: int):
 def band_buckets(sketches: pd.Series) -> pd.Series:
     """One bucket number for each band of a sketch."""
     registers = np.frombuffer(b"".join(sketches), np.uint16).reshape(len(sketches), -1, BAND)
-    key = registers.view(np.uint64)[:, :, 0]
-    key = mix(mix(key) + np.arange(1, key.shape[1] + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    key = mix((registers * _BAND_FACTORS).sum(-1, dtype=np.uint64))
+    key = mix(key + np.arange(1, key.shape[1] + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
     return pd.Series(list(key.view(np.int64)))
 
 
@@ -151,7 +152,7 @@ def near_duplicates(
     members = materialize(full.select("id", "sum1", "sum2", "size").join(classes, ["sum1", "sum2", "size"]).select("id", "class_id"))
     single = full.join(members.filter("id = class_id").select("id"), "id").select("id", "sketch", "size")
 
-    buckets = single.select("id", F.explode(band_buckets("sketch")).alias("bucket"))
+    buckets = single.select("id", F.col("size").cast("int").alias("size"), F.explode(band_buckets("sketch")).alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
     shared = store(buckets.join(shared, "bucket"), "buckets")
     rows = shared.count()
@@ -162,24 +163,27 @@ def near_duplicates(
     links, labels = None, wanted.select("id", F.col("id").alias("component"))
     turn = 0
     while rows:
-        open_rows = shared.join(labels, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
-        pivot = F.min(F.struct(F.when(F.lit(turn > 0), F.xxhash64("id", F.lit(turn))).otherwise(F.lit(0)), "id", "component"))
+        open_rows = shared.join(labels, "id", "left").select("bucket", "id", "size", F.coalesce("component", "id").alias("component"))
+        pivot = F.min(F.struct(F.when(F.lit(turn > 0), F.xxhash64("id", F.lit(turn))).otherwise(F.lit(0)), "id", "component", "size"))
         groups = open_rows.groupBy("bucket", "component").agg(F.count("*").alias("n"), pivot.alias("pivot"))
         groups = groups.groupBy("bucket").agg(
             F.min("pivot").alias("pivot"), F.count("*").alias("parts"),
             ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"),
         )
-        groups = materialize(groups.filter("parts > 1").selectExpr("bucket", "pivot.id p", "pivot.component p_component", "pairs"))
+        groups = materialize(groups.filter("parts > 1").selectExpr("bucket", "pivot.id p", "pivot.component p_component", "pivot.size other_size", "pairs"))
         pairs_left = groups.agg(F.sum("pairs")).first()[0] or 0
-        last = turn > 0 and (pairs_left <= rows or turn > 8)
+        last = turn > 0 and (pairs_left <= rows or turn > 3)
         if not pairs_left:
             break
+        # Sets whose sizes differ by more than the threshold cannot be similar enough.
+        alike = f"100 * least(size, other_size) >= {least} * greatest(size, other_size)"
         open_rows = open_rows.join(groups, "bucket")
         if last:
-            other = open_rows.select("bucket", F.col("id").alias("b"), F.col("component").alias("other"))
-            pairs = open_rows.join(other, "bucket").filter("component < other").select(F.col("id").alias("a"), "b")
+            open_rows = open_rows.select("bucket", "id", "size", "component")
+            other = open_rows.toDF("bucket", "b", "other_size", "other")
+            pairs = open_rows.join(other, "bucket").filter(f"component < other and {alike}").select(F.col("id").alias("a"), "b")
         else:
-            pairs = open_rows.filter("component <> p_component").select(F.col("id").alias("a"), F.col("p").alias("b"))
+            pairs = open_rows.filter(f"component <> p_component and {alike}").select(F.col("id").alias("a"), F.col("p").alias("b"))
         pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
         found = materialize(_confirm(pairs, sketches, near, least, width))
         links = found if links is None else links.unionByName(found)
