@@ -47,7 +47,7 @@ def ratio(numerator, denominator, digits: int = 2, out_type: str = MONEY) -> Col
     # (no 64-bit limit as with ``div``).
     units = ((a - a % b) / b).cast(WIDE)
     signed = F.when((n < 0) != (d < 0), -units).otherwise(units)
-    return (signed.cast(WIDE) / F.lit(scale)).cast(out_type)
+    return (signed.cast(WIDE) / F.lit(scale)).try_cast(out_type)  # null beyond what out_type holds
 
 
 def percent(part, whole, out_type: str = MONEY) -> Column:

@@ -58,7 +58,11 @@ def kmeans_labels(
     max_iter: int = 200,
     tolerance: float = 1e-12,
 ) -> DataFrame:
-    """Label every row of ``df`` with a cluster 0..k-1 by its standardized features."""
+    """Label every row of ``df`` with a cluster 0..k-1 by its standardized features.
+
+    Raises a ``RuntimeError`` if the centres have not settled after ``max_iter``
+    rounds, since labels would then not be those of the nearest centre.
+    """
     if df.limit(1).count() == 0:
         return df.withColumn(out, F.lit(None).cast("int"))
     z = standardized(df, features).persist(StorageLevel.MEMORY_AND_DISK)
@@ -79,6 +83,8 @@ def kmeans_labels(
             centres = new
             if moved <= tolerance:
                 break
+        else:
+            raise RuntimeError(f"the cluster centres still moved after {max_iter} rounds; allow more with max_iter")
         return z.withColumn(out, _nearest(zcols, centres).cast("int")).drop(*zcols)
     finally:
         z.unpersist()

@@ -16,8 +16,8 @@ from pyspark.sql import types as T
 
 from salescope.sources.star import PRODUCT_COLUMNS, PRODUCT_SCHEMA
 
-INTEGER = r"^-?[0-9]+$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+INTEGER = r"^-?[0-9]+\z"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 QUARANTINE_COLUMNS = ["file_name", "line_number", "line", "reason"]
 
@@ -45,7 +45,7 @@ def parse_catalog(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     lines are skipped. A line repeated under the same file and number is
     one line.
     """
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     staged = (
         lines.dropDuplicates(["file_name", "line_number"])
         .withColumn("_text", text)

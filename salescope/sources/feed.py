@@ -37,8 +37,8 @@ LINE_KEY = ["order_number", "product_key"]
 VALID_COLUMNS = FACT_COLUMNS + ["feed_id", "arrived_at"]
 QUARANTINE_COLUMNS = ["feed_id", "arrived_at", "source_file", "line_no", "reason"]
 
-DIGITS = r"^[0-9]+$"
-SIGNED = r"^-?[0-9]+$"
+DIGITS = r"^[0-9]+\z"
+SIGNED = r"^-?[0-9]+\z"
 
 
 def _clean(name: str) -> Column:

@@ -101,16 +101,12 @@ MONTH_TOTALS_SCHEMA = T.StructType(
 # -- state functions (run on executors) ---------------------------------------
 
 
-def _flag_deliveries(key, batches: Iterator[pd.DataFrame], state: GroupState, keep_ms: int | None = None):
+def _flag_deliveries(key, batches: Iterator[pd.DataFrame], state: GroupState):
     """Flag every record of one delivery; only its lowest ``feed_id`` is the first.
 
     Works batch by batch and holds back a single candidate row, so a
     delivery resent any number of times never sits in memory as a whole.
     """
-    if state.hasTimedOut:
-        # The redelivery window has passed: forget the delivery.
-        state.remove()
-        return
     seen = state.exists
     held = None
     for pdf in batches:
@@ -132,8 +128,6 @@ def _flag_deliveries(key, batches: Iterator[pd.DataFrame], state: GroupState, ke
             yield rest.assign(is_redelivery=True)
     if held is not None:
         state.update((int(held["feed_id"].iloc[0]),))
-        if keep_ms is not None:
-            state.setTimeoutTimestamp(state.getCurrentWatermarkMs() + keep_ms)
         yield held.assign(is_redelivery=False)
 
 
@@ -205,31 +199,18 @@ def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: in
     return reader.parquet(source)
 
 
-def ingest_records(stream: DataFrame, redelivery_hours: int | None = None) -> DataFrame:
+def ingest_records(stream: DataFrame) -> DataFrame:
     """Flag redeliveries (stateful), validate and type every feed record.
 
-    By default a delivery is remembered for ever, which is exact whatever
-    the delay of a redelivery. With ``redelivery_hours`` the state of a
-    delivery expires once the arrival watermark is that many hours past it,
-    which bounds the state by the feed volume of that window; a copy arriving
-    later than that would count as a new delivery.
+    A delivery is remembered for ever, which is exact whatever the delay of a
+    redelivery.
     """
-    if redelivery_hours is None:
-        func, timeout = _flag_deliveries, GroupStateTimeout.NoTimeout
-    else:
-        keep_ms = redelivery_hours * 3_600_000
-        stream = stream.withWatermark("arrived_at", f"{redelivery_hours} hours")
-
-        def func(key, batches, state):
-            return _flag_deliveries(key, batches, state, keep_ms)
-
-        timeout = GroupStateTimeout.EventTimeTimeout
     flagged = stream.groupBy(*feed_source.DELIVERY).applyInPandasWithState(
-        func,
+        _flag_deliveries,
         outputStructType=FLAGGED_SCHEMA,
         stateStructType="first_feed_id long",
         outputMode="append",
-        timeoutConf=timeout,
+        timeoutConf=GroupStateTimeout.NoTimeout,
     )
     validated = feed_source.validate(flagged)
     status = (
@@ -257,10 +238,9 @@ def start_ingest(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     trigger_seconds: int | None = None,
-    redelivery_hours: int | None = None,
 ) -> StreamingQuery:
     """Start the ingest stream: ``source`` feed files to the ``records`` table."""
-    out = ingest_records(read_feed_stream(spark, source, max_files_per_trigger), redelivery_hours)
+    out = ingest_records(read_feed_stream(spark, source, max_files_per_trigger))
     writer = (
         out.writeStream.format("parquet")
         .option("path", records)
@@ -555,7 +535,6 @@ def run_feed_streams(
     monitors: bool = False,
     corrections: bool = False,
     max_files_per_trigger: int | None = None,
-    redelivery_hours: int | None = None,
 ) -> dict[str, str]:
     """Run the feed streams over what has landed under ``source`` and stop.
 
@@ -578,7 +557,6 @@ def run_feed_streams(
                 paths["records"],
                 f"{ckpt}/ingest",
                 max_files_per_trigger=max_files_per_trigger,
-                redelivery_hours=redelivery_hours,
             )
         ]
     )

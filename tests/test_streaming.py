@@ -93,20 +93,6 @@ def test_records_add_up(spark, restarted):
     assert all(r.records == r.redeliveries + r.invalid_records + r.valid_lines for r in hourly)
 
 
-def test_expiring_delivery_state_gives_the_same_result_within_the_window(spark, data_root, tmp_path):
-    tables = f"{data_root}/sf0.001"
-    landing = tmp_path / "landing"
-    landing.mkdir()
-    for i, f in enumerate(_land(f"{tables}/sales_feed.parquet", str(tmp_path), 4)):
-        _arrive(f, landing, i)
-    # Redeliveries in this feed come within days, far inside a 90-day window.
-    paths = feed_stream.run_feed_streams(
-        spark, str(landing), str(tmp_path / "streams"), max_files_per_trigger=1, redelivery_hours=24 * 90
-    )
-    streamed = feed_stream.valid_lines(spark, paths["records"])
-    assert compare(streamed, tables, QUERIES["stream_ingest_sales_feed"]) is None
-
-
 def test_streams_over_an_empty_landing_folder(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
