@@ -9,11 +9,11 @@ similarity of 0.75 is missed once in 60,000). The likelihood of the two
 sketches, given the known set sizes, drops pairs that are far from similar,
 and the full sets decide the others.
 
-Equal sets are one class from the start. Within a band's bucket no pairs are
-emitted at first: every member is compared with one pivot, and the links found
-merge classes into components. Only members of different components can still
-matter to the result, so pairs are formed between those alone, after further
-pivots while they would be more than the members.
+Equal sets are one class from the start. In each bucket every member is first
+compared with one pivot, the smallest id; the links found join nearly all copies
+of a text into one component at a cost linear in the bucket. Only members of
+different components can still matter to the result. Their sketches are compared
+in blocks of a bucket, which yield each pair worth a look at the texts once.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ from salescope.llm.word_hashes import mix, shingle_sets, small_batches
 from salescope.session import materialize
 
 REGISTERS, BAND = 336, 6
+BLOCK = 512  # members of a bucket that are compared with as many others in one group
 SPACING = np.log(1.001)  # of neighbouring register values
 RATE = 20.0
 TOP = 2**16 - 1
@@ -71,12 +72,15 @@ def _sketch_batches(width: int):
     return run
 
 
+def _band_keys(registers: np.ndarray) -> np.ndarray:
+    key = mix((registers.reshape(len(registers), -1, BAND) * _BAND_FACTORS).sum(-1, dtype=np.uint64))
+    return mix(key + np.arange(1, key.shape[1] + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+
+
 @F.pandas_udf(ArrayType(LongType()))
 def band_buckets(sketches: pd.Series) -> pd.Series:
     """One bucket number for each band of a sketch."""
-    registers = np.frombuffer(b"".join(sketches), np.uint16).reshape(len(sketches), -1, BAND)
-    key = mix((registers * _BAND_FACTORS).sum(-1, dtype=np.uint64))
-    key = mix(key + np.arange(1, key.shape[1] + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    key = _band_keys(np.frombuffer(b"".join(sketches), np.uint16).reshape(len(sketches), -1))
     return pd.Series(list(key.view(np.int64)))
 
 
@@ -105,31 +109,68 @@ def may_reach(first: np.ndarray, second: np.ndarray, n1: np.ndarray, n2: np.ndar
     return (highest >= least - small) & (2 * (below - at_least) < 25)
 
 
-def _confirm(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, least: int, width: int) -> DataFrame:
-    """The pairs (a, b) with ``100 * intersection >= least * union``."""
+def _likely(pairs: DataFrame, sketches: DataFrame, least: int) -> DataFrame:
+    """The pairs (a, b) whose sketches leave a similarity of ``least`` percent possible."""
 
     @F.pandas_udf(BooleanType())
     def likely(s1: pd.Series, s2: pd.Series, n1: pd.Series, n2: pd.Series) -> pd.Series:
         stack = lambda s: np.frombuffer(b"".join(s), np.uint16).reshape(len(s), -1)
         return pd.Series(may_reach(stack(s1), stack(s2), n1.to_numpy(float), n2.to_numpy(float), least / 100))
 
-    @F.pandas_udf(BooleanType())
-    def similar(first: pd.Series, second: pd.Series) -> pd.Series:
-        out, known = [], (None, None)
-        for a, b in zip(first, second, strict=True):
-            if known[0] != b:
-                known = b, next(shingle_sets(pa.array([b], pa.large_string()), width))
-            one, two = next(shingle_sets(pa.array([a], pa.large_string()), width)), known[1]
-            place = np.minimum(np.searchsorted(two, one), len(two) - 1)
-            common = int((two[place] == one).sum())
-            out.append(100 * common >= least * (len(one) + len(two) - common))
-        return pd.Series(out)
-
-    end = lambda df, key: df.select(F.col("id").alias(key), *(F.col(c).alias(f"{key}_{c}") for c in df.columns[1:]))
-    close = pairs.join(end(sketches, "a"), "a").join(end(sketches, "b"), "b")
-    close = materialize(close.filter(likely("a_sketch", "b_sketch", "a_size", "b_size")).select("a", "b"))
-    both = close.join(end(texts, "a"), "a").join(end(texts, "b"), "b")
-    return both.filter(similar("a_text", "b_text")).select("a", "b")
+    end = lambda key: sketches.select(F.col("id").alias(key), F.col("sketch").alias(f"{key}_sketch"), F.col("size").alias(f"{key}_size"))
+    both = pairs.join(end("a"), "a").join(end("b"), "b")
+    return both.filter(likely("a_sketch", "b_sketch", "a_size", "b_size")).select("a", "b")
+
+
+def _compare_block(least: int):
+    """Pairs worth a look at the texts, among the members of a block of one bucket."""
+
+    def run(block: pa.Table) -> pa.Table:
+        ids, part, component, band = (block[c].to_numpy() for c in ("id", "part", "component", "band"))
+        size = block["size"].to_numpy().astype(float)
+        registers = np.frombuffer(b"".join(block["sketch"].to_pylist()), np.uint16).reshape(len(ids), -1)
+        keys = _band_keys(registers)
+        across = part.min() != part.max()
+        # Six standard deviations below the threshold no likelihood needs to be worked out.
+        least_equal = REGISTERS * (least / 100 - 6 * np.sqrt(least / 100 * (1 - least / 100) / REGISTERS))
+        found = [np.zeros((0, 2), np.int64)]
+        for i in range(len(ids) - 1):
+            wanted = component[i + 1 :] != component[i]
+            wanted &= 100 * np.minimum(size[i + 1 :], size[i]) >= least * np.maximum(size[i + 1 :], size[i])
+            if across:
+                wanted &= part[i + 1 :] != part[i]
+            other = np.flatnonzero(wanted) + i + 1
+            if len(other):
+                other = other[(keys[other] == keys[i]).argmax(1) == band[0]]  # a pair belongs to its first common bucket
+                other = other[(registers[other] == registers[i]).sum(1) >= least_equal]
+            if len(other):
+                near = may_reach(registers[i][None], registers[other], size[i], size[other], least / 100)
+                found.append(np.stack([np.full(near.sum(), i), other[near]], 1))
+        pairs = ids[np.concatenate(found)]
+        return pa.table({"a": pairs.max(1), "b": pairs.min(1)})
+
+    return run
+
+
+def _links(pairs: DataFrame, texts: DataFrame, least: int, width: int) -> DataFrame:
+    """The pairs (a, b) of texts with ``100 * intersection >= least * union``."""
+
+    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for large in batches:
+            for batch in small_batches([large], 2):
+                first, second = (batch.column(k).dictionary_encode() for k in (2, 3))
+                sets = [list(shingle_sets(x.dictionary, width)) for x in (first, second)]
+                linked = []
+                for i, j in zip(first.indices.to_pylist(), second.indices.to_pylist(), strict=True):
+                    one, two = sets[0][i], sets[1][j]
+                    place = np.minimum(np.searchsorted(two, one), len(two) - 1)
+                    common = int((two[place] == one).sum())
+                    linked.append(100 * common >= least * (len(one) + len(two) - common))
+                yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+
+    end = lambda key: texts.select(F.col("id").alias(key), F.col("text").alias(f"{key}_text"))
+    both = pairs.join(end("a"), "a").join(end("b"), "b")
+    return both.select("a", "b", "a_text", "b_text").mapInArrow(similar, "a long, b long")
 
 
 def near_duplicates(
@@ -152,45 +193,32 @@ def near_duplicates(
     members = materialize(full.select("id", "sum1", "sum2", "size").join(classes, ["sum1", "sum2", "size"]).select("id", "class_id"))
     single = full.join(members.filter("id = class_id").select("id"), "id").select("id", "sketch", "size")
 
-    buckets = single.select("id", F.col("size").cast("int").alias("size"), F.explode(band_buckets("sketch")).alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
-    shared = store(buckets.join(shared, "bucket"), "buckets")
-    rows = shared.count()
+    # Sets whose sizes differ by more than the threshold cannot be similar enough.
+    alike = f"100 * least(size, pivot.size) >= {least} * greatest(size, pivot.size)"
+    buckets = single.select("id", "size", F.posexplode(band_buckets("sketch")).alias("band", "bucket"))
+    pivots = buckets.groupBy("bucket").agg(F.min(F.struct("id", "size")).alias("pivot"), F.count("*").alias("n"))
+    shared = store(buckets.join(pivots.filter("n > 1"), "bucket"), "buckets")
     wanted = materialize(shared.select("id").distinct())
     near = store(texts.join(small_side(wanted, 16), "id", "left_semi"), "near_texts")
     sketches = materialize(single.join(wanted, "id", "left_semi"))
 
-    links, labels = None, wanted.select("id", F.col("id").alias("component"))
-    turn = 0
-    while rows:
-        open_rows = shared.join(labels, "id", "left").select("bucket", "id", "size", F.coalesce("component", "id").alias("component"))
-        pivot = F.min(F.struct(F.when(F.lit(turn > 0), F.xxhash64("id", F.lit(turn))).otherwise(F.lit(0)), "id", "component", "size"))
-        groups = open_rows.groupBy("bucket", "component").agg(F.count("*").alias("n"), pivot.alias("pivot"))
-        groups = groups.groupBy("bucket").agg(
-            F.min("pivot").alias("pivot"), F.count("*").alias("parts"),
-            ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"),
-        )
-        groups = materialize(groups.filter("parts > 1").selectExpr("bucket", "pivot.id p", "pivot.component p_component", "pivot.size other_size", "pairs"))
-        pairs_left = groups.agg(F.sum("pairs")).first()[0] or 0
-        last = turn > 0 and (pairs_left <= rows or turn > 3)
-        if not pairs_left:
-            break
-        # Sets whose sizes differ by more than the threshold cannot be similar enough.
-        alike = f"100 * least(size, other_size) >= {least} * greatest(size, other_size)"
-        open_rows = open_rows.join(groups, "bucket")
-        if last:
-            open_rows = open_rows.select("bucket", "id", "size", "component")
-            other = open_rows.toDF("bucket", "b", "other_size", "other")
-            pairs = open_rows.join(other, "bucket").filter(f"component < other and {alike}").select(F.col("id").alias("a"), "b")
-        else:
-            pairs = open_rows.filter(f"component <> p_component and {alike}").select(F.col("id").alias("a"), F.col("p").alias("b"))
-        pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-        found = materialize(_confirm(pairs, sketches, near, least, width))
-        links = found if links is None else links.unionByName(found)
-        labels = materialize(connected_components(links))
-        turn += 1
-        if last:
-            break
+    pairs = shared.filter(f"id <> pivot.id and {alike}").selectExpr("id a", "pivot.id b").distinct()
+    links = materialize(_links(_likely(pairs, sketches, least), near, least, width))
+    labels = materialize(connected_components(links))
+
+    rows = shared.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    rows = materialize(rows.select("bucket", "band", "id", "component", "n"))
+    unsettled = rows.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    rows = rows.join(unsettled.filter("low < high").select("bucket"), "bucket").join(sketches, "id")
+    rows = rows.withColumn("parts", F.ceil(F.col("n") / BLOCK)).withColumn("part", F.expr("pmod(xxhash64(id), parts)"))
+    rows = rows.withColumn("other", F.explode(F.expr("sequence(0L, parts - 1)")))
+    rows = rows.withColumn("part1", F.least("part", "other")).withColumn("part2", F.greatest("part", "other"))
+    # Few bytes, much work: a set number of partitions is not merged into fewer.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.drop("n", "parts", "other").repartition(tasks, "bucket", "part1", "part2")
+    pairs = rows.groupBy("bucket", "part1", "part2").applyInArrow(_compare_block(least), "a long, b long")
+    more = materialize(_links(materialize(pairs), near, least, width))
+    labels = materialize(connected_components(links.unionByName(more)))
 
     grouped = members.join(labels.select(F.col("id").alias("class_id"), "component"), "class_id", "left")
     grouped = grouped.select("id", F.coalesce("component", "class_id").alias("component_id"))
