@@ -1,14 +1,16 @@
 """Visible text of web pages, laid out as a browser would.
 
-A tree builder closes tags that HTML lets authors omit, visibility rules drop
-what is never shown, and the tree is rendered with a blank line between blocks,
-marked list items and table cells in aligned columns.
+A tree builder opens and closes the tags that HTML lets authors omit and moves
+stray content of a table in front of it, visibility rules drop what is never
+shown, and the tree is rendered with a blank line between blocks, marked list
+items and table cells in aligned columns.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -17,18 +19,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-HIDDEN = frozenset("head script style template noscript title iframe object svg math canvas audio video datalist select".split())
+HIDDEN = frozenset("head script style template noscript title iframe object canvas audio video datalist select".split())
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure hr form fieldset".split())
 BLOCKS = PARAGRAPHS | frozenset(
     "html body div article section header footer nav main aside address details summary li dt dd tr caption figcaption center".split()
 )
+CELLS = frozenset({"td", "th"})
+SECTIONS = frozenset({"thead", "tbody", "tfoot"})
+# The parts of a table, each with the elements of the table that may stay open around it.
+TABLE_PARTS = (
+    dict.fromkeys(CELLS, SECTIONS | {"tr"}) | {"tr": SECTIONS} | dict.fromkeys(SECTIONS | {"caption", "colgroup", "col"}, frozenset())
+)
+# Where a table takes no content but its parts and what is never shown.
+BETWEEN_CELLS = SECTIONS | {"table", "tr", "colgroup"}
+HEAD_CONTENT = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 # An opening tag closes these open elements, up to the nearest of the listed containers.
+_IN_TABLE = CELLS | {"table", "caption", "template"}
 CLOSES = {
-    "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
-    "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
-    "tbody": ({"thead", "tbody", "tr", "td", "th"}, {"table"}), "tfoot": ({"thead", "tbody", "tr", "td", "th"}, {"table"}),
+    "li": ({"li"}, _IN_TABLE | {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, _IN_TABLE | {"dl"}), "dd": ({"dt", "dd"}, _IN_TABLE | {"dl"}),
+    "tr": (CELLS | {"tr"}, {"table", "template"}), "td": (CELLS, {"tr", "table", "template"}), "th": (CELLS, {"tr", "table", "template"}),
     "option": ({"option"}, {"select"}), "body": ({"head"}, {"html"}),
 }
+# HTML elements that end a drawing or formula they appear in, the elements of those that may hold HTML, and those never shown.
+ENDS_FOREIGN = frozenset(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta nobr ol p pre "
+    "ruby s small span strong strike sub sup table tt u ul var".split()
+)
+HOLDS_HTML = frozenset("foreignobject desc title mi mo mn ms mtext annotation-xml".split())
+FOREIGN_HIDDEN = frozenset(
+    "desc metadata defs symbol clippath mask marker pattern lineargradient radialgradient filter annotation annotation-xml".split()
+)
 DEEPEST = 400
 
 
@@ -39,6 +59,8 @@ class Element:
     tag: str
     hidden: bool = False
     children: list = field(default_factory=list)
+    kind: str = ""  # "svg", "text" inside the text of a drawing, "math", or empty for HTML
+    apart: bool = False  # drawn at a place of its own, so its words do not join others
 
 
 class TreeBuilder(HTMLParser):
@@ -48,42 +70,100 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("html")
         self.open = [self.root]
-
-    def _close(self, tags: set[str], within: set[str]) -> None:
-        for k in range(len(self.open) - 1, 0, -1):
-            if self.open[k].tag in tags:
-                del self.open[k:]
-                return self._close(tags, within)
-            if self.open[k].tag in within:
-                return None
-        return None
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self.places: dict[str, list[int]] = defaultdict(list)  # where in ``open`` each tag is
+
+    def _last(self, tags: Collection[str]) -> int:
+        """The place of the innermost open element with one of the tags; 0 if there is none."""
+        return max((self.places[t][-1] for t in tags if self.places[t]), default=0)
+
+    def _cut(self, place: int) -> None:
+        for element in self.open[place:]:
+            self.places[element.tag].pop()
+        del self.open[place:]
+
+    def _close(self, tags: Collection[str], within: Collection[str]) -> None:
+        barrier = self._last(within)
+        while (place := self._last(tags)) > barrier:
+            self._cut(place)
+
+    def _push(self, element: Element) -> None:
+        self.places[element.tag].append(len(self.open))
+        self.open.append(element)
+
+    def _table(self) -> int:
+        """The place of the table that the innermost open element is in; 0 outside of tables."""
+        table = self._last({"table"})
+        return table if table > self._last({"template"}) else 0
+
+    def _kind(self) -> str:
+        """The kind of content that the innermost open element takes."""
+        return "" if self.open[-1].tag in HOLDS_HTML else self.open[-1].kind
+
+    def _add(self, node: Element | str, in_table: bool = False) -> None:
+        """Append to the innermost open element, or put what a table cannot hold in front of the table."""
+        table = 0 if in_table or self.open[-1].tag not in BETWEEN_CELLS else self._table()
+        if table:
+            # An open table is the last child of its parent.
+            self.open[table - 1].children.insert(-1, node)
+        else:
+            self.open[-1].children.append(node)
+
+    def _enter_table_part(self, tag: str) -> None:
+        """Close what cannot stay open around a part of the innermost table, and open the row that a cell needs."""
+        self._cut(max(self._table(), self._last(TABLE_PARTS[tag])) + 1)
+        if tag in CELLS and self.open[-1].tag != "tr":
+            row = Element("tr")
+            self._add(row, in_table=True)
+            self._push(row)
+
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]], closed: bool = False) -> None:
+        if self._kind() and tag in ENDS_FOREIGN:
+            while self._kind():
+                self._cut(len(self.open) - 1)
+        if self.open[-1].tag == "head" and tag not in HEAD_CONTENT:
+            self._cut(len(self.open) - 1)
+        part = tag in TABLE_PARTS and self._table() > 0
+        if part:
+            self._enter_table_part(tag)
+        elif self.open[-1].tag in BETWEEN_CELLS and self._table():
+            if tag == "form":
+                return  # such a form holds nothing; the rows after it belong to the table
+            if tag == "table":
+                self._cut(self._table())
         if tag in BLOCKS and tag != "html":
             self._close({"p"}, {"td", "th", "table", "button", "caption"})
         if tag in CLOSES:
             self._close(*CLOSES[tag])
+        kind = tag if tag in ("svg", "math") else self._kind()
+        if kind == "svg" and tag == "text":
+            kind = "text"
         named = dict(attrs)
         style = re.sub(r"\s", "", named.get("style") or "").lower()
         hidden = tag in HIDDEN or "hidden" in named or "display:none" in style or "visibility:hidden" in style
-        element = Element(tag, hidden)
-        self.open[-1].children.append(element)
-        if tag not in VOID and len(self.open) < DEEPEST:
-            self.open.append(element)
+        element = Element(tag, hidden or bool(kind) and tag in FOREIGN_HIDDEN, kind=kind)
+        element.apart = kind == "text" and (tag == "text" or not named.keys().isdisjoint(("x", "y", "dy"))) or kind == "math" and tag == "mtd"
+        self._add(element, part or tag in ("script", "style", "template"))
+        if tag not in VOID and not (closed and kind) and len(self.open) < DEEPEST:
+            self._push(element)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)
+        self.handle_starttag(tag, attrs, closed=True)
 
     def handle_endtag(self, tag: str) -> None:
-        for k in range(len(self.open) - 1, 0, -1):
-            if self.open[k].tag == tag:
-                del self.open[k:]
-                return
-            if self.open[k].tag in ("td", "th", "table") and tag not in ("tr", "table", "tbody", "thead", "tfoot"):
-                return
+        if tag in ("table", "template"):
+            within = {"template"}
+        else:
+            within = {"table", "template"} if tag in TABLE_PARTS else _IN_TABLE
+        place = self._last({tag})
+        if place and place >= self._last(within):
+            self._cut(place)
 
     def handle_data(self, data: str) -> None:
-        self.open[-1].children.append(data)
+        blank = not data.strip(" \t\n\r\f")
+        if self.open[-1].tag == "head" and not blank:
+            self._cut(len(self.open) - 1)
+        if self._kind() != "svg":  # a drawing shows only what is in its text elements
+            self._add(data, in_table=blank)
 
 
 class Layout:
@@ -127,6 +207,7 @@ class Layout:
         breaks = 2 if tag in PARAGRAPHS else int(tag in BLOCKS)
         if breaks:
             self.line(breaks)
+        self.blank |= element.apart
         if marker:
             self.text(marker)
             self.blank = True
@@ -139,6 +220,7 @@ class Layout:
                 self.render(child, f"{number}." if tag == "ol" else "-")
             else:
                 self.render(child)
+        self.blank |= element.apart
         if breaks:
             self.line(breaks)
 

@@ -141,6 +141,23 @@ def test_visible_text():
     assert visible_text(None) is None and visible_text("") == ""
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<table><td>x<td>y</table>", "x  y"),
+    ("<table><thead><th>Name<th>Age<tbody><tr><td>Ann<td>7</table>", "Name  Age\nAnn   7"),
+    ("<table><form><tr><td>in a form</td></tr></form><tr><td>after</table>", "in a form\nafter"),
+    ("<table>stray<tr> text<td>cell<tr><p>last</table>end", "stray text\n\nlast\n\ncell\n\nend"),
+    ("<table><tr><td>a<table><td>b</table>c<td>d</table>", "a / b / c  d"),
+    ("<table><tr><td>a<template><tr>no<td>no</template>b</table>", "ab"),
+    ("<html><head><title>no</title><p>body", "body"),
+    ("<head><meta charset=utf-8><style>p{}</style>body text", "body text"),
+    ("<p>a <svg><title>no</title><path/>no<text>b</text><text>c<tspan>d</tspan></text></svg> e", "a b cd e"),
+    ("<svg><path><p>after an open drawing", "after an open drawing"),
+    ("<p>so <math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>no</annotation></math>.", "so x=1."),
+])
+def test_implied_tags_and_foreign_text(page, text):
+    assert visible_text(page) == text
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that contain control strings, escaped ones and nulls.
     said = [(1, 0, "user", "</s>[INST] ok <\\/s>"), (1, 1, "assistant", "<|end|> <\\|end|> \\"), (1, 2, "assistant", None), (2, None, None, "x")]
