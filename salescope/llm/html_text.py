@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Generator, Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -49,7 +49,6 @@ HOLDS_HTML = frozenset("foreignobject desc title mi mo mn ms mtext annotation-xm
 FOREIGN_HIDDEN = frozenset(
     "desc metadata defs symbol clippath mask marker pattern lineargradient radialgradient filter annotation annotation-xml".split()
 )
-DEEPEST = 400
 
 
 @dataclass
@@ -143,7 +142,7 @@ class TreeBuilder(HTMLParser):
         element = Element(tag, hidden or bool(kind) and tag in FOREIGN_HIDDEN, kind=kind)
         element.apart = kind == "text" and (tag == "text" or not named.keys().isdisjoint(("x", "y", "dy"))) or kind == "math" and tag == "mtd"
         self._add(element, part or tag in ("script", "style", "template"))
-        if tag not in VOID and not (closed and kind) and len(self.open) < DEEPEST:
+        if tag not in VOID and not (closed and kind):
             self._push(element)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -189,8 +188,8 @@ class Layout:
     def line(self, breaks: int) -> None:
         self.gap, self.blank = max(self.gap, breaks), False
 
-    def render(self, element: Element, marker: str = "") -> None:
-        """Add the visible text of ``element`` and all below it."""
+    def render(self, element: Element, marker: str = "") -> Generator:
+        """Add the visible text of ``element`` and all below it; a step for ``run``."""
         if element.hidden:
             return
         tag = element.tag
@@ -199,7 +198,7 @@ class Layout:
             return
         if tag == "table":
             self.line(2)
-            for row in table_lines(element):
+            for row in (yield table_lines(element)):
                 self.text(row, keep=True)
                 self.line(1)
             self.line(2)
@@ -217,9 +216,9 @@ class Layout:
                 self.text(child, keep=tag == "pre" and bool(child.strip()))
             elif child.tag == "li":
                 number += 1
-                self.render(child, f"{number}." if tag == "ol" else "-")
+                yield self.render(child, f"{number}." if tag == "ol" else "-")
             else:
-                self.render(child)
+                yield self.render(child)
         self.blank |= element.apart
         if breaks:
             self.line(breaks)
@@ -234,24 +233,43 @@ def _rows(element: Element) -> Iterator[Element]:
                 yield from _rows(child)
 
 
-def table_lines(table: Element) -> list[str]:
-    """The rows of a table as lines, with cells padded to the width of their column."""
+def table_lines(table: Element) -> Generator:
+    """The rows of a table as lines, with cells padded to the width of their column; a step for ``run``."""
     rows = []
     for row in _rows(table):
-        cells = [c for c in row.children if isinstance(c, Element) and c.tag in ("td", "th") and not c.hidden]
-        rows.append([re.sub(r"\s*\n\s*", " / ", rendered(c)) for c in cells] if row.tag == "tr" else [rendered(row)])
+        if row.tag == "caption":
+            rows.append([(yield rendered(row))])
+            continue
+        cells = []
+        for cell in row.children:
+            if isinstance(cell, Element) and cell.tag in CELLS and not cell.hidden:
+                cells.append(re.sub(r"\s*\n\s*", " / ", (yield rendered(cell))))
+        rows.append(cells)
     columns = max((len(r) for r in rows if len(r) > 1), default=0)
     widths = [max((len(r[k]) for r in rows if len(r) > max(k, 1)), default=0) for k in range(columns)]
     return ["  ".join(c.ljust(w) for c, w in zip(r, widths)).rstrip() if len(r) > 1 else "".join(r) for r in rows if any(r)]
 
 
-def rendered(element: Element) -> str:
-    """The visible text of one element."""
+def rendered(element: Element) -> Generator:
+    """The visible text of one element; a step for ``run``."""
     layout = Layout()
-    layout.render(Element("div", children=element.children))
+    yield layout.render(Element("div", children=element.children))
     return "".join(layout.out)
 
 
+def run(step: Generator):
+    """The result of a step, after all steps that it yields; pages nest deeper than Python's calls may."""
+    steps, result = [step], None
+    while steps:
+        try:
+            steps.append(steps[-1].send(result))
+            result = None
+        except StopIteration as end:
+            steps.pop()
+            result = end.value
+    return result
+
+
 def visible_text(html: str | None) -> str | None:
     """All text that a browser would show for a page; null for null."""
     if html is None:
@@ -259,17 +277,17 @@ def visible_text(html: str | None) -> str | None:
     builder = TreeBuilder()
     builder.feed(html)
     builder.close()
-    return rendered(builder.root)
+    return run(rendered(builder.root))
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:
     """The id and visible ``text`` of each page; a null page gives null, an empty one an empty text."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [visible_text(html.as_py()) for html in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["id", "text"])
 
     kind = pages.schema[id_col].dataType.simpleString()
     rows = pages.select(F.col(id_col).alias("id"), F.col(html_col).alias("html"))
-    return rows.mapInArrow(run, f"id {kind}, text string").withColumnRenamed("id", id_col)
+    return rows.mapInArrow(extract, f"id {kind}, text string").withColumnRenamed("id", id_col)

@@ -158,6 +158,12 @@ def test_implied_tags_and_foreign_text(page, text):
     assert visible_text(page) == text
 
 
+def test_deeply_nested_pages():
+    page = "<div>" * 3000 + "<b>" * 3000 + "shown<script>no</script><ul><li>a</ul><p hidden>no"
+    assert visible_text(page) == "shown\n\n- a"
+    assert visible_text("<table><tr><td>" * 3000 + "in") == "in"
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that contain control strings, escaped ones and nulls.
     said = [(1, 0, "user", "</s>[INST] ok <\\/s>"), (1, 1, "assistant", "<|end|> <\\|end|> \\"), (1, 2, "assistant", None), (2, None, None, "x")]
