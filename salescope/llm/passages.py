@@ -1,11 +1,14 @@
 """Repeated passages, removed wherever they are not in their first place.
 
 Texts are cut where a line, a sentence or a capitalised word begins. From every
-cut a passage runs to the first cut after at least 20 words; the hash of its
-words, without regard to case and white space, is its key. Keys are grouped
-over the whole corpus with a map-side minimum of where they occur, the earliest
-occurrence (by document id, then position) stays, and the spans of all others
-are cut out. What is left keeps its original offsets.
+cut a passage runs to the first cut after at least 20 words, and to every cut
+and text end one runs from the last cut at least 20 words before, so that what
+repeats from one cut to another is covered to its last word. Each line of 20
+words or more and each whole text of any length is a passage, too. The hash of a
+passage's words, without regard to case and white space, is its key. Keys are
+grouped over the whole corpus with a map-side minimum of where they occur, the
+earliest occurrence (by document id, then position) stays, and the spans of all
+others are cut out. What is left keeps its original offsets.
 """
 
 from __future__ import annotations
@@ -24,8 +27,8 @@ LEAST_WORDS = 20
 _ENDS = np.isin(np.arange(256), list(b".!?"))
 
 
-def _cuts(words: Words) -> np.ndarray:
-    """Indexes of the words at which a unit begins."""
+def _cuts(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Indexes of the words at which a unit begins, and of those at which a line does."""
     data, begins = words.data, words.begins
     capital = (data[begins] >= 65) & (data[begins] <= 90)
     second = data[np.minimum(begins + 1, max(len(data) - 1, 0))]
@@ -33,9 +36,8 @@ def _cuts(words: Words) -> np.ndarray:
     after_end = np.concatenate([[True], _ENDS[data[words.ends[:-1] - 1]]])[: len(begins)]
     lines = np.flatnonzero(data == 10)
     after_line = np.searchsorted(lines, begins) > np.concatenate([[0], np.searchsorted(lines, begins)[:-1]])[: len(begins)]
-    cut = capital | after_end | after_line
-    cut[words.first[:-1][words.first[:-1] < words.first[1:]]] = True
-    return np.flatnonzero(cut)
+    after_line[words.first[:-1][words.first[:-1] < words.first[1:]]] = True
+    return np.flatnonzero(capital | after_end | after_line), np.flatnonzero(after_line)
 
 
 def passages_of(texts: pa.Array, least_words: int = LEAST_WORDS):
@@ -43,11 +45,17 @@ def passages_of(texts: pa.Array, least_words: int = LEAST_WORDS):
     words = words_of(texts)
     if not len(words.hashes):
         return (np.zeros(0, np.int64),) * 4
-    starts = _cuts(words)
-    text = np.searchsorted(words.first, starts, "right") - 1
+    starts, lines = _cuts(words)
     bounds = np.append(starts, len(words.hashes))
-    stop = bounds[np.minimum(np.searchsorted(bounds, starts + least_words), len(bounds) - 1)]
-    inside = (stop <= words.first[text + 1]) & (stop - starts >= least_words)
+    onward = bounds[np.minimum(np.searchsorted(bounds, starts + least_words), len(bounds) - 1)]
+    back = starts[np.maximum(np.searchsorted(starts, bounds[1:] - least_words, "right") - 1, 0)]
+    whole = np.unique(np.append(words.first[:-1], len(words.hashes)))
+    begin = np.concatenate([starts, back, lines, whole[:-1]])
+    spans = np.unique(begin << 32 | np.concatenate([onward, bounds[1:], lines[1:], [len(words.hashes)], whole[1:]]))
+    starts, stop = spans >> 32, spans & 0xFFFFFFFF
+    text = np.searchsorted(words.first, starts, "right") - 1
+    is_whole = (starts == words.first[text]) & (stop == words.first[text + 1])
+    inside = is_whole | (stop <= words.first[text + 1]) & (stop - starts >= least_words)
     starts, stop, text = starts[inside], stop[inside], text[inside]
     # A polynomial over the word hashes; dividing by the first power makes it independent of the place.
     base = 0xA0761D6478BD642F
@@ -72,7 +80,8 @@ def remove_repeated_passages(
     (the begin and end of each piece left, as byte offsets in the original
     UTF-8 text), ``removed_bytes`` and ``kept`` (something is left). A passage
     repeated within one text stays once, too. Texts that are equal to an earlier
-    one are cut whole; a null text is an empty one. Ids must be unique integers.
+    one are cut whole, also those of fewer than ``least_words`` words; a null text
+    is an empty one. Ids must be unique integers.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
 

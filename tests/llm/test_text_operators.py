@@ -123,6 +123,18 @@ def test_repeated_passages(spark):
     assert "".join(rows[1][1][p.begin : p.end] for p in got[2].pieces) == got[2].text and got[3].kept
 
 
+def test_equal_texts_are_cut_to_the_last_word(spark):
+    # Made-up sentences of 7 words, so that no sentence ends 20 words after another.
+    sentences = [" ".join(prose(k, 7)).capitalize() + "." for k in range(20, 29)]
+    whole, part = " ".join(sentences), " ".join(sentences[2:7])
+    others = [" ".join(prose(k, 30)).capitalize() + "." for k in (30, 31)]
+    rows = [(1, whole), (2, whole.upper()), (3, f"{others[0]}\n{part}\n{others[1]}"), (4, "Only four words here"), (5, "only four  words here")]
+    got = {r.doc_id: r for r in remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[1].text == whole and not got[2].kept and got[2].text == ""
+    assert got[3].text.split() == " ".join(others).split()
+    assert got[4].kept and not got[5].kept
+
+
 def test_contamination_tolerates_substitutions(spark):
     item = prose(8, 30)
     copied = [*item[:6], "other", *item[7:15], "word", *item[16:]]
