@@ -71,6 +71,19 @@ def passages_of(texts: pa.Array, least_words: int = LEAST_WORDS):
     return keys.view(np.int64), text, words.begins[starts] - offset, words.ends[stop - 1] - offset
 
 
+def merged_spans(spans: pa.ListArray) -> pa.ListArray:
+    """The lists of (begin, end), each sorted and with overlapping spans made one."""
+    flat, rows = spans.flatten(), np.repeat(np.arange(len(spans)), spans.value_lengths().to_numpy())
+    begin, end = (flat.field(k).to_numpy() for k in (0, 1))
+    order = np.lexsort((begin, rows))
+    rows, begin, end = rows[order], begin[order], end[order]
+    reach = np.maximum.accumulate(rows << 40 | end)  # row by row, as each row's values exceed those before
+    opens = np.append(True, (rows[1:] << 40 | begin[1:]) > reach[:-1])[: len(rows)]
+    closes = np.append(opens[1:], True)[: len(rows)]
+    parts = pa.StructArray.from_arrays([pa.array(begin[opens]), pa.array(reach[closes] & (2**40 - 1))], ["begin", "end"])
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(rows[opens], np.arange(len(spans) + 1)), pa.int32()), parts)
+
+
 def remove_repeated_passages(
     docs: DataFrame, least_words: int = LEAST_WORDS, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -96,7 +109,13 @@ def remove_repeated_passages(
     first = store(first.selectExpr("key", "first.id first_id", "first.begin first_begin"), "repeated_passages")
     later = found.join(small_side(first, 64), "key").filter("id <> first_id or begin <> first_begin")
     spans = later.groupBy("id").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
-    spans = store(spans, "repeated_spans")
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column(0), merged_spans(batch.column(1))], ["id", "spans"])
+
+    spans = store(spans.mapInArrow(merge, "id long, spans array<struct<begin:long,end:long>>"), "repeated_spans")
+    mean = spans.agg(F.avg(F.size("spans"))).first()[0] or 0
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 1):
@@ -116,6 +135,6 @@ def remove_repeated_passages(
 
     piece = pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))
     schema = pa.schema([("id", pa.int64()), ("text", pa.string()), ("pieces", piece), ("removed_bytes", pa.int64()), ("kept", pa.bool_())])
-    joined = rows.join(small_side(spans, 400), "id", "left").select("id", "text", "spans")
+    joined = rows.join(small_side(spans, 200 + int(40 * mean)), "id", "left").select("id", "text", "spans")
     kind = "id long, text string, pieces array<struct<begin:long,end:long>>, removed_bytes long, kept boolean"
     return joined.mapInArrow(cut, kind).withColumnRenamed("id", id_col)

@@ -19,7 +19,7 @@ from salescope.llm.contamination import find_contamination
 from salescope.llm.exact_duplicates import exact_duplicates
 from salescope.llm.html_text import visible_text
 from salescope.llm.near_duplicates import near_duplicates
-from salescope.llm.passages import remove_repeated_passages
+from salescope.llm.passages import merged_spans, remove_repeated_passages
 from salescope.llm.pretokens import PATTERN
 from salescope.llm.quality import classify_quality
 from salescope.llm.site_lines import remove_site_boilerplate
@@ -135,6 +135,14 @@ def test_equal_texts_are_cut_to_the_last_word(spark):
     assert got[4].kept and not got[5].kept
 
 
+def test_merged_spans():
+    kind = pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))
+    lists = [[(5, 9), (0, 3), (2, 4), (6, 7)], [], [(1, 2)], [(0, 50), (3, 4), (40, 60), (61, 70)]]
+    spans = pa.array([[{"begin": b, "end": e} for b, e in x] for x in lists], kind)
+    got = [[(s["begin"], s["end"]) for s in x] for x in merged_spans(spans).to_pylist()]
+    assert got == [[(0, 4), (5, 9)], [], [(1, 2)], [(0, 60), (61, 70)]] and merged_spans(spans[:0]).to_pylist() == []
+
+
 def test_contamination_tolerates_substitutions(spark):
     item = prose(8, 30)
     copied = [*item[:6], "other", *item[7:15], "word", *item[16:]]
