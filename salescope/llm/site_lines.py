@@ -22,7 +22,7 @@ def _lines(docs: DataFrame, *columns: str) -> DataFrame:
     line = docs.select(*columns, F.posexplode(F.split("text", "\n")).alias("at", "line"))
     plain = F.lower(F.trim("line"))
     return line.filter(F.length(plain) > 0).select(
-        *columns, "at", "line", F.xxhash64(plain).alias("h1"), F.xxhash64(F.lit(1), plain).alias("h2"), F.length(plain).alias("size")
+        *columns, "at", "line", F.xxhash64(plain).alias("h1"), F.xxhash64(F.lit(1), plain).alias("h2")
     )
 
 
@@ -39,20 +39,19 @@ def site_boilerplate(lines: DataFrame, least_sites: int) -> DataFrame:
 
 
 def remove_site_boilerplate(
-    docs: DataFrame, least_sites: int = 10, least_chars: int = 20,
-    id_col: str = "doc_id", text_col: str = "text", site_col: str = "source",
+    docs: DataFrame, least_sites: int = 10, id_col: str = "doc_id", text_col: str = "text", site_col: str = "source",
 ) -> DataFrame:
     """Remove lines that occur on at least ``least_sites`` different sites.
 
-    Lines are equal up to case and surrounding blanks; shorter ones than
-    ``least_chars`` always stay. Returns the rows of ``docs`` with the shortened
-    text and ``removed_lines``; every document stays, if need be with an empty
-    text, and a null text stays null. A null site is no site. Ids must be unique
-    and not null.
+    Lines are equal up to case and surrounding blanks, and count whatever their
+    length; only blank lines always stay. Returns the rows of ``docs`` with the
+    shortened text and ``removed_lines``; every document stays, if need be with an
+    empty text, and a null text stays null. A null site is no site. Ids must be
+    unique and not null.
     """
     names = [c for c in docs.columns if c != "removed_lines"]
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(site_col).alias("site"))
-    lines = _lines(rows, "id", "site").filter(F.col("size") >= least_chars)
+    lines = _lines(rows, "id", "site")
     common = store(site_boilerplate(lines.select("h1", "h2", F.col("site").cast("string").alias("site")), least_sites), "boilerplate")
     # Positions are part of the strings, so that removing them is one hashed set difference.
     tagged = lambda at, line: F.concat(at.cast("string"), F.lit(":"), line)

@@ -111,7 +111,7 @@ def test_site_boilerplate(spark):
     rows = [(k, f"own line number {k} of this page\n{line}\nOk.", f"site{k % 12}", None) for k in range(24)]
     rows += [(99, None, "site1", None), (98, "a line on one site only, often", "site1", None), (97, "a line on one site only, often", "site1", None)]
     got = {r.doc_id: (r.text, r.removed_lines) for r in remove_site_boilerplate(spark.createDataFrame(rows, SCHEMA)).collect()}
-    assert got[3] == ("own line number 3 of this page\nOk.", 1) and got[99] == (None, 0) and got[98][1] == 0
+    assert got[3] == ("own line number 3 of this page", 2) and got[99] == (None, 0) and got[98][1] == 0
 
 
 def test_repeated_passages(spark):
