@@ -18,6 +18,7 @@ from salescope.llm.contamination import find_contamination
 from salescope.llm.exact_duplicates import exact_duplicates
 from salescope.llm.html_text import extract_text
 from salescope.llm.near_duplicates import near_duplicates
+from salescope.llm.packing import pack_documents
 from salescope.llm.passages import remove_repeated_passages
 from salescope.llm.quality import classify_quality
 from salescope.llm.shared import table
@@ -84,3 +85,9 @@ def remove_boilerplate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def check_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents hold a passage of a benchmark item."""
     return find_contamination(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def pack_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the tokens of every document lie in training sequences of 2048 tokens."""
+    packed = pack_documents(table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=1)
+    return packed.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
