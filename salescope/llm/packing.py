@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from salescope.llm.pretokens import byte_letters
 from salescope.llm.word_hashes import small_batches
 
 # What str.split() takes for white space, but Unicode and the tokenizers do not.
@@ -27,18 +28,34 @@ _SEPARATORS = re.compile("[\x1c-\x1f]")
 _WORDS = re.compile("[^\t-\r \x85\xa0  -     　]+")
 
 
+# Letters and a mark after them; the letters' lower case is one letter each.
+_PLAIN = re.compile("([A-Za-zÀ-ÖØ-Þß-öø-ÿ]+)([.,;:!?]?)").fullmatch
+_LETTERS = byte_letters()
+
+
 class WordEncoder:
     """Token ids of texts, by a tokenizer that encodes each word between white space by itself.
 
     Words of up to 64 characters are remembered, ``most`` of them at a time.
     """
 
-    def __init__(self, definition: str, most: int = 1 << 19):
+    def __init__(self, definition: str, most: int = 1 << 20):
         self._tokenizer, self._most = Tokenizer.from_str(definition), most
         self._known: dict[str, bytes] = {}
-        alone = [self._encode([word])[0] for word in ("one,", "two")]
-        if self._tokenizer.encode(" one, \n two ", add_special_tokens=False).ids != np.frombuffer(b"".join(alone), "<u4").tolist():
+        words = ["one,", "TWO", "Für", "x"]
+        alone = [self._encode([word])[0] for word in words]
+        if self._tokenizer.encode(f" {' \n '.join(words)} ", add_special_tokens=False).ids != np.frombuffer(b"".join(alone), "<u4").tolist():
             raise ValueError("the tokenizer does not encode words by themselves")
+        # Most words are plain letters: if the model alone encodes these alike, it spares the search for others.
+        mark = self._encode([","])[0]
+        self._direct = [self._letters("one") + mark, *map(self._letters, words[1:])] == alone
+
+    def _letters(self, word: str) -> bytes:
+        """The ids of lower-cased letters by the model alone."""
+        word = word.lower()
+        if not word.isascii():
+            word = "".join(map(_LETTERS.__getitem__, word.encode()))
+        return np.array([token.id for token in self._tokenizer.model.tokenize(word)], "<u4").tobytes()
 
     def _encode(self, words: list[str]) -> list[bytes]:
         """The ids of each word, found by encoding them all as one text."""
@@ -48,17 +65,35 @@ class WordEncoder:
         ids = np.array(found.ids, "<u4").tobytes()
         return [ids[4 * begin : 4 * end] for begin, end in zip(at[:-1].tolist(), at[1:].tolist())]
 
+    def _learn(self, new: list[str]) -> dict[str, bytes]:
+        """Remember new words; those too long for that are returned."""
+        known, other, long = self._known, [], {}
+        for word in new:
+            plain = self._direct and len(word) <= 64 and _PLAIN(word)
+            if not plain:
+                other.append(word)
+                continue
+            letters, mark = plain.groups()
+            ids = known.get(letters)
+            if ids is None:
+                ids = known[letters] = self._letters(letters)
+            if mark:
+                if mark not in known:
+                    known[mark] = self._encode([mark])[0]
+                known[word] = ids + known[mark]
+        for k in range(0, len(other), 2048):
+            words = other[k : k + 2048]
+            for word, ids in zip(words, self._encode(words), strict=True):
+                (known if len(word) <= 64 else long)[word] = ids
+        return long
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
         split = [_WORDS.findall(text) if _SEPARATORS.search(text) else text.split() for text in texts]
         if len(self._known) > self._most:
             self._known = {}
-        known, long = self._known, {}
-        new = [word for word in set().union(*split) if word not in known]
-        for k in range(0, len(new), 2048):
-            words = new[k : k + 2048]
-            for word, ids in zip(words, self._encode(words), strict=True):
-                (known if len(word) <= 64 else long)[word] = ids
+        known = self._known
+        long = self._learn([word for word in set().union(*split) if word not in known])
         find = known.__getitem__ if not long else lambda word: known.get(word) or long.get(word, b"")
         return [np.frombuffer(b"".join(map(find, words)), "<u4") for words in split]
 

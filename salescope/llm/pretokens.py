@@ -14,6 +14,16 @@ _EXACT = PATTERN.replace(r"[^\s\p{L}\p{N}]", r"[^\t-\r \x85\p{Z}\p{L}\p{N}]").re
 split = regex.compile(_EXACT).findall
 
 
+def byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in byte-level vocabularies.
+
+    Printable bytes stand for themselves, the others follow from U+0100 on.
+    """
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [byte for byte in range(256) if byte not in printable]
+    return {byte: chr(byte) for byte in printable} | {byte: chr(0x100 + k) for k, byte in enumerate(hidden)}
+
+
 class BoundedCache(dict):
     """Results of ``make`` by key, emptied when it holds ``limit`` of them."""
 
