@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salescope.llm.alignment_counts import align_corpus
 from salescope.llm.byte_bpe import encode_texts
 from salescope.llm.chat_format import chat_digests, format_chats
 from salescope.llm.contamination import find_contamination
@@ -91,3 +92,10 @@ def pack_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where the tokens of every document lie in training sequences of 2048 tokens."""
     packed = pack_documents(table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=1)
     return packed.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies overlap in every document, and how common these pairs are."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    aligned = align_corpus(table(spark, tables_dir, "documents"), *files, digests=True)
+    return aligned.withColumnRenamed("groups", "groups_sha256")

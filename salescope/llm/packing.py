@@ -20,12 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from salescope.llm.pretokens import byte_letters
+from salescope.llm.pretokens import WHITE_SPACE, byte_letters
 from salescope.llm.word_hashes import small_batches
 
 # What str.split() takes for white space, but Unicode and the tokenizers do not.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
-_WORDS = re.compile("[^\t-\r \x85\xa0  -     　]+")
+_WORDS = re.compile(f"[^{WHITE_SPACE}]+")
 
 
 # Letters and a mark after them; the letters' lower case is one letter each.

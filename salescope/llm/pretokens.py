@@ -7,6 +7,9 @@ import regex
 # The split pattern of the byte-level vocabularies this package reads.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The Unicode white space, for use in a character class.
+WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+
 # U+001C to U+001F count as white space in Python patterns but not here.
 _SPACE = r"[\t-\r \x85\p{Z}]"
 _EXACT = PATTERN.replace(r"[^\s\p{L}\p{N}]", r"[^\t-\r \x85\p{Z}\p{L}\p{N}]").replace(r"\S", "[^\\t-\\r \\x85\\p{Z}]").replace(r"\s", _SPACE)
