@@ -16,13 +16,18 @@ import warnings
 from pyspark.sql import DataFrame, SparkSession
 
 from salescope.plans import (
+    archive,
     customers,
     cumulative,
+    forecasts,
+    identity,
     maintenance,
     orders,
     part_to_whole,
     performance,
+    pricing,
     quality,
+    recommendations,
     segmentation,
     trends,
 )
@@ -31,8 +36,10 @@ from salescope.plans.publish import publish_all_reports as publish_reports
 from salescope.session import run_folder
 from salescope.sources import feed as feed_source
 from salescope.sources.catalog_file import parse_catalog
+from salescope.sources import star_csv
 from salescope.sources.feed import FEED_SCHEMA
-from salescope.sources.star import PRODUCT_SCHEMA, Star, read_table, table_path
+from salescope.sources.lasting import replace_table
+from salescope.sources.star import FACT_SCHEMA, PRODUCT_SCHEMA, Star, read_table, table_path
 from salescope.streaming import feed_stream
 
 
@@ -322,6 +329,43 @@ def product_segmentation_report_as_written(spark: SparkSession, tables_dir: str)
     return publish(df, "product_segmentation_report_as_written")
 
 
+def customer_segment_migration(
+    spark: SparkSession, tables_dir: str, from_date: str = "2013-12-31", to_date: str = "2014-12-31"
+) -> DataFrame:
+    """How customers moved between categories from one date to another."""
+    return segmentation.customer_segment_migration(_star(spark, tables_dir), from_date=from_date, to_date=to_date)
+
+
+# -- prices, forecasts and recommendations -----------------------------------------
+
+
+def price_change_impact(spark: SparkSession, tables_dir: str, months: int = 3) -> DataFrame:
+    """Quantity sold in the outlet shops before and after each change of a unit price."""
+    return pricing.price_change_impact(read_table(spark, tables_dir, "outlet_sales", FACT_SCHEMA), months=months)
+
+
+def gross_margin_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, cost of goods and gross margin per year, category and subcategory."""
+    return pricing.gross_margin_report(_star(spark, tables_dir))
+
+
+def revenue_forecast(spark: SparkSession, tables_dir: str, horizon: int = 12) -> DataFrame:
+    """Each category's monthly revenue for the coming ``horizon`` months, from trend and season."""
+    return forecasts.revenue_forecast(_star(spark, tables_dir), horizon=horizon)
+
+
+def customer_churn_risk(
+    spark: SparkSession, tables_dir: str, train_date: str = "2014-06-30", as_of: str = "2014-12-31"
+) -> DataFrame:
+    """The probability that each customer does not buy in the next half year."""
+    return forecasts.customer_churn_risk(_star(spark, tables_dir), train_date=train_date, as_of=as_of)
+
+
+def recommend_products(spark: SparkSession, tables_dir: str, k: int = 5, min_orders: int = 5) -> DataFrame:
+    """For each customer, ``k`` products that go with those they have bought."""
+    return recommendations.recommend_products(_star(spark, tables_dir), k=k, min_orders=min_orders)
+
+
 # -- customers and orders ----------------------------------------------------------
 
 
@@ -452,6 +496,21 @@ def merge_catalog_into_products(spark: SparkSession, tables_dir: str, out_dir: s
     return publish(merged, "dim_products", f"{out_dir}/dim_products")
 
 
+def load_star_csv(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Load CSV exports of the three star tables into lasting tables; return what each column holds."""
+    return star_csv.load_star_csv(spark, csv_dir)
+
+
+def conform_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge customer records of one person; write cleaned customers and re-keyed order lines.
+
+    The lasting tables are ``salescope.conformed_customers`` and ``salescope.conformed_sales``.
+    """
+    conformed = identity.conform_customers(_star(spark, tables_dir))
+    replace_table(conformed.lines, "conformed_sales")
+    return replace_table(conformed.customers, "conformed_customers")
+
+
 def ingest_sales_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate the landing feed; write typed lines and the quarantine."""
     out_dir = out_dir or run_folder(spark, "ingest_sales_feed")
@@ -483,6 +542,11 @@ def publish_all_reports(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return publish_reports(_star(spark, tables_dir), out_dir, as_of=as_of)
 
 
+def archive_reports(spark: SparkSession, tables_dir: str, as_of_dates: str = "2013-12-31,2014-12-31") -> DataFrame:
+    """Keep lasting copies of the six reports as they stood on some dates, given with commas between."""
+    return archive.archive_reports(_star(spark, tables_dir), as_of_dates.split(","))
+
+
 # -- streaming ---------------------------------------------------------------------
 
 

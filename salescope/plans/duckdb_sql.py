@@ -2,7 +2,7 @@
 
 Each ``<query>.sql`` file in the ``sql`` folder beside this module reads the
 tables as DuckDB views named after them (``fact_sales``, ``dim_customers``,
-``dim_products``, ``sales_feed``, ``catalog_lines``) and returns the rows the
+``dim_products``, ``sales_feed``, ``catalog_lines``, ``outlet_sales``) and returns the rows the
 Spark query must return. The SQL is written independently of the Spark code,
 with integer arithmetic for every rounded ratio.
 """

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["fact_sales", "dim_customers", "dim_products", "sales_feed", "catalog_lines"]
+TABLES = ["fact_sales", "dim_customers", "dim_products", "sales_feed", "catalog_lines", "outlet_sales"]
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
