@@ -3,8 +3,10 @@
 The folder holds ``fact_sales``, ``dim_customers`` and ``dim_products`` (and,
 for the ingestion jobs, ``sales_feed`` and ``catalog_lines``), one
 ``<name>.parquet`` each. Every job returns a DataFrame; report jobs also
-publish it as a view under the report's name. Jobs that write tables put
-them in a new run folder below ``spark.checkpoint.dir``.
+publish it as a view under the report's name. Jobs that write tables replace
+lasting ones in the catalog schema ``salescope``; streams and the incremental
+rollup keep theirs in a folder that may be given, or in a new one below
+``spark.checkpoint.dir``.
 
 Run one from the command line with ``python -m salescope NAME TABLES_DIR``.
 """
@@ -473,27 +475,22 @@ def repeated_fact_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- loading and maintenance -----------------------------------------------------
 
 
-def load_catalog_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Parse ``catalog_lines``; write the parsed catalog and the quarantine."""
-    out_dir = out_dir or run_folder(spark, "load_catalog_csv")
-    lines = read_table(spark, tables_dir, "catalog_lines")
-    parsed, quarantine = parse_catalog(lines)
-    parsed.write.mode("errorifexists").parquet(f"{out_dir}/catalog")
-    quarantine.write.mode("errorifexists").parquet(f"{out_dir}/catalog_quarantine")
-    return spark.read.parquet(f"{out_dir}/catalog")
+def load_catalog_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse ``catalog_lines`` into the lasting tables ``catalog`` and ``catalog_quarantine``."""
+    parsed, quarantine = parse_catalog(read_table(spark, tables_dir, "catalog_lines"))
+    replace_table(quarantine, "catalog_quarantine")
+    return replace_table(parsed, "catalog")
 
 
-def merge_catalog_into_products(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Upsert the parsed catalog into ``dim_products`` and publish the new table.
+def merge_catalog_into_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert the parsed catalog into the products; publish the result in place of the old table.
 
-    The merged table is written to a new folder and published as the
-    ``dim_products`` view; the input table is left untouched.
+    The lasting table ``salescope.dim_products`` is replaced, and the session's
+    view ``dim_products`` shows it. The files in ``tables_dir`` stay as they are.
     """
-    out_dir = out_dir or run_folder(spark, "merge_catalog_into_products")
     products = read_table(spark, tables_dir, "dim_products", PRODUCT_SCHEMA)
     parsed, _ = parse_catalog(read_table(spark, tables_dir, "catalog_lines"))
-    merged = maintenance.merge_catalog(products, parsed)
-    return publish(merged, "dim_products", f"{out_dir}/dim_products")
+    return publish(replace_table(maintenance.merge_catalog(products, parsed), "dim_products"), "dim_products")
 
 
 def load_star_csv(spark: SparkSession, csv_dir: str) -> DataFrame:
@@ -511,23 +508,25 @@ def conform_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replace_table(conformed.customers, "conformed_customers")
 
 
-def ingest_sales_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Validate the landing feed; write typed lines and the quarantine."""
-    out_dir = out_dir or run_folder(spark, "ingest_sales_feed")
-    raw = read_table(spark, tables_dir, "sales_feed", FEED_SCHEMA)
-    valid, bad = feed_source.ingest(raw)
-    valid.write.mode("errorifexists").parquet(f"{out_dir}/feed_lines")
-    bad.write.mode("errorifexists").parquet(f"{out_dir}/feed_quarantine")
-    return spark.read.parquet(f"{out_dir}/feed_lines")
+def ingest_sales_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate the landing feed into the lasting tables ``feed_lines`` and ``feed_quarantine``.
 
+    The whole feed is read each time, so a run that was stopped is simply run again.
+    """
+    valid, bad = feed_source.ingest(read_table(spark, tables_dir, "sales_feed", FEED_SCHEMA))
+    replace_table(bad, "feed_quarantine")
+    return replace_table(valid, "feed_lines")
+
+
+def upsert_feed_into_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge validated feed lines into the order lines; publish the result in place of the old table.
 
-def upsert_feed_into_fact(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge validated feed lines into ``fact_sales``; write and publish the result."""
-    out_dir = out_dir or run_folder(spark, "upsert_feed_into_fact")
+    The lasting table ``salescope.fact_sales`` is replaced, and the session's view
+    ``fact_sales`` shows it. The files in ``tables_dir`` stay as they are.
+    """
     star = _star(spark, tables_dir)
     valid, _ = feed_source.ingest(read_table(spark, tables_dir, "sales_feed", FEED_SCHEMA))
-    merged = maintenance.upsert_lines(star.fact, valid, star.broadcast_rows)
-    return publish(merged, "fact_sales", f"{out_dir}/fact_sales")
+    return publish(replace_table(maintenance.upsert_lines(star.fact, valid, star.broadcast_rows), "fact_sales"), "fact_sales")
 
 
 def incremental_monthly_rollup(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
@@ -550,36 +549,40 @@ def archive_reports(spark: SparkSession, tables_dir: str, as_of_dates: str = "20
 # -- streaming ---------------------------------------------------------------------
 
 
-def _feed_streams(spark: SparkSession, tables_dir: str, job: str, **kwargs) -> dict[str, str]:
-    base = run_folder(spark, job)
-    return feed_stream.run_feed_streams(spark, table_path(tables_dir, "sales_feed"), base, **kwargs)
+def _feed_streams(spark: SparkSession, tables_dir: str, job: str, base_dir: str | None, **kwargs) -> dict[str, str]:
+    # Without a folder of its own to come back to, a stream starts from the first record.
+    return feed_stream.run_feed_streams(spark, table_path(tables_dir, "sales_feed"), base_dir or run_folder(spark, job), **kwargs)
+
 
+def stream_ingest_sales_feed(spark: SparkSession, tables_dir: str, base_dir: str | None = None) -> DataFrame:
+    """Ingest the feed as a checkpointed stream; return the validated lines.
 
-def stream_ingest_sales_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest the feed as a checkpointed stream; return the validated lines."""
-    paths = _feed_streams(spark, tables_dir, "stream_ingest_sales_feed")
+    All stream jobs keep their tables and checkpoints in ``base_dir``; run again
+    with the same folder, they go on where they stopped.
+    """
+    paths = _feed_streams(spark, tables_dir, "stream_ingest_sales_feed", base_dir)
     return feed_stream.valid_lines(spark, paths["records"]).orderBy("feed_id")
 
 
-def stream_hourly_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_hourly_arrivals(spark: SparkSession, tables_dir: str, base_dir: str | None = None) -> DataFrame:
     """Records, redeliveries, invalid records and valid lines per arrival hour."""
-    paths = _feed_streams(spark, tables_dir, "stream_hourly_arrivals", monitors=True)
+    paths = _feed_streams(spark, tables_dir, "stream_hourly_arrivals", base_dir, monitors=True)
     return feed_stream.hourly_arrivals(spark, paths["monitors"])
 
 
-def stream_late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid lines received per arrival day, how many were late, and the worst delay."""
-    paths = _feed_streams(spark, tables_dir, "stream_late_lines", monitors=True)
+def stream_late_lines(spark: SparkSession, tables_dir: str, base_dir: str | None = None, late_days: int = 3) -> DataFrame:
+    """Valid lines received per arrival day, how many came more than ``late_days`` late, and the worst delay."""
+    paths = _feed_streams(spark, tables_dir, "stream_late_lines", base_dir, monitors=True, late_days=late_days)
     return feed_stream.late_lines(spark, paths["monitors"])
 
 
-def stream_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_monthly_revenue(spark: SparkSession, tables_dir: str, base_dir: str | None = None) -> DataFrame:
     """Current monthly revenue, orders and customers from the maintained totals."""
-    paths = _feed_streams(spark, tables_dir, "stream_monthly_revenue", corrections=True)
+    paths = _feed_streams(spark, tables_dir, "stream_monthly_revenue", base_dir, corrections=True)
     return feed_stream.monthly_revenue(spark, paths["totals"])
 
 
-def stream_customer_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_customer_totals(spark: SparkSession, tables_dir: str, base_dir: str | None = None) -> DataFrame:
     """Current per-customer totals from the maintained table."""
-    paths = _feed_streams(spark, tables_dir, "stream_customer_totals", corrections=True)
+    paths = _feed_streams(spark, tables_dir, "stream_customer_totals", base_dir, corrections=True)
     return feed_stream.customer_totals(spark, paths["totals"])

@@ -87,7 +87,9 @@ def incremental_monthly_rollup(star: Star, table: str, *, stop_after: int | None
     month's cumulative row only, and is appended to the table (partitioned
     by ``month``) before the next month starts. A rerun resumes at the first
     month not yet in the table; ``stop_after`` processes at most that many
-    months (to run in bounded steps). The finished table equals a full
+    months (to run in bounded steps). The newest month of the table may have been
+    open when it was written: if its lines have changed, its row is replaced.
+    Earlier months count as closed. The finished table then equals a full
     recomputation of the running metrics.
     """
     spark = star.fact.sparkSession
@@ -109,11 +111,16 @@ def incremental_monthly_rollup(star: Star, table: str, *, stop_after: int | None
             F.count_distinct("customer_key").alias("total_customers"),
             F.sum("quantity").alias("total_quantity"),
         )
-        .where(F.col("month") > F.lit(last_done or ""))
         .orderBy("month")
         .collect()
     )
-    previous = done[last_done] if last_done else {f"cumulative_{m[6:]}": None for m in _MEASURES}
+    previous = {f"cumulative_{m[6:]}": None for m in _MEASURES}
+    if last_done is not None:
+        if any(row["month"] == last_done and all(row[m] == done[last_done][m] for m in _MEASURES) for row in pending):
+            previous = done[last_done]
+            pending = [row for row in pending if row["month"] > last_done]
+        elif len(done) > 1:
+            previous = done[sorted(done)[-2]]
     processed = 0
     for row in pending:
         if stop_after is not None and processed >= stop_after:
@@ -124,9 +131,10 @@ def incremental_monthly_rollup(star: Star, table: str, *, stop_after: int | None
             new[m] = row[m]
             cum = f"cumulative_{m[6:]}"
             new[cum] = _carry(previous[cum], row[m])
-        spark.createDataFrame([new], ROLLUP_SCHEMA).write.mode("append").partitionBy("month").parquet(table)
+        row_of_month = spark.createDataFrame([new], ROLLUP_SCHEMA).write.partitionBy("month")
+        row_of_month.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table)
         previous = new
-        processed += 1
+        processed += row["month"] != last_done
     result = _read_rollup(spark, table)
     columns = [f.name for f in ROLLUP_SCHEMA.fields if f.name != "month"]
     if result is None:

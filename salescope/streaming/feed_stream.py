@@ -26,6 +26,7 @@ landing folder fed by the shop system does.
 from __future__ import annotations
 
 import sys
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -264,25 +265,25 @@ def valid_lines(spark: SparkSession, records: str) -> DataFrame:
     return read_records(spark, records, "valid").select(*feed_source.VALID_COLUMNS)
 
 
-def _path_has_success(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def _complete(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching ``pattern`` whose write has finished."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p)
+    return sorted(status.getPath().getParent().toString() for status in found or [])
 
 
 def versioned_log_writer(path: str):
-    """foreachBatch sink appending each micro-batch under ``batch_id=N``.
+    """foreachBatch sink writing each micro-batch to ``batch_id=N/attempt=X``.
 
-    A micro-batch that is run again after a restart produces the same rows;
-    when its folder is already complete it is skipped, and rows written by an
-    interrupted attempt are identical copies that readers de-duplicate.
+    A micro-batch that runs again after a restart is skipped if an attempt had
+    finished; otherwise it gets a folder of its own, and readers pass over the
+    one that was interrupted.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         target = f"{path}/batch_id={batch_id}"
-        if _path_has_success(batch.sparkSession, target):
-            return
-        batch.write.mode("append").parquet(target)
+        if not _complete(batch.sparkSession, f"{target}/attempt=*"):
+            batch.write.parquet(f"{target}/attempt={uuid.uuid4().hex}")
 
     return write
 
@@ -292,9 +293,11 @@ def latest_versions(spark: SparkSession, path: str, key: list[str], schema: T.St
 
     Before any micro-batch has written to the log, the state is empty.
     """
-    if not _exists(spark, path):
+    batches = _complete(spark, f"{path}/batch_id=*/attempt=*")
+    if not batches:
         return spark.createDataFrame([], schema)
-    log = spark.read.schema(T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])).parquet(path)
+    columns = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+    log = spark.read.schema(columns).option("basePath", path).parquet(*batches)
     newest = F.max("batch_id").over(Window.partitionBy(*key))
     current = log.withColumn("_newest", newest).where(F.col("batch_id") == F.col("_newest"))
     return current.drop("_newest", "batch_id").distinct()
@@ -535,6 +538,7 @@ def run_feed_streams(
     monitors: bool = False,
     corrections: bool = False,
     max_files_per_trigger: int | None = None,
+    late_days: int = 3,
 ) -> dict[str, str]:
     """Run the feed streams over what has landed under ``source`` and stop.
 
@@ -562,7 +566,7 @@ def run_feed_streams(
     )
     follow = []
     if monitors:
-        follow += start_monitors(spark, paths["records"], paths["monitors"], f"{ckpt}/monitors")
+        follow += start_monitors(spark, paths["records"], paths["monitors"], f"{ckpt}/monitors", late_days=late_days)
     if corrections:
         follow.append(start_corrections(spark, paths["records"], paths["changes"], f"{ckpt}/corrections"))
     run_until_caught_up(follow)

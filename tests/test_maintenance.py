@@ -72,3 +72,24 @@ def test_dimension_key_failures_fail_or_flag(spark):
     assert got["fact_order_date_null"] == 1 and got["fact_product_orphan"] == 1
     with pytest.raises(quality.StarIntegrityError):
         quality.require_valid_dimensions(checks)
+
+
+def test_rollup_redoes_a_month_that_was_still_open(spark, data_root, scratch):
+    from compare import normalized
+    from salescope.plans.cumulative import running_metrics
+
+    star = Star.load(spark, f"{data_root}/sf0.001")
+    early = Star(star.fact.where("order_date <= '2013-12-05'"), star.customers, star.products)
+    table = f"{scratch}/rollup"
+    maintenance.incremental_monthly_rollup(early, table)
+    final = maintenance.incremental_monthly_rollup(star, table)
+    assert normalized(map(tuple, final.collect())) == normalized(map(tuple, running_metrics(star).select(*final.columns).collect()))
+
+
+def test_jobs_that_write_tables_can_run_again(spark, sf0001):
+    from salescope import jobs
+
+    for job in (jobs.load_catalog_csv, jobs.merge_catalog_into_products, jobs.ingest_sales_feed, jobs.upsert_feed_into_fact):
+        first = sorted(map(str, job(spark, sf0001).collect()))
+        assert sorted(map(str, job(spark, sf0001).collect())) == first
+    assert spark.newSession().table("salescope.fact_sales").count() == len(first)

@@ -126,3 +126,30 @@ def test_restarted_streams_on_the_odd_tables(spark, data_root, tmp_path):
     }
     for name, df in checks.items():
         assert compare(df, tables, QUERIES[name]) is None, name
+
+
+def test_an_interrupted_batch_is_passed_over(spark, tmp_path):
+    path = str(tmp_path / "log")
+    schema = feed_stream.CUSTOMER_TOTALS_SCHEMA
+    row = lambda lines: spark.createDataFrame([(7, lines, 10, None)], schema)
+    write = feed_stream.versioned_log_writer(path)
+    write(row(1), 0)
+    # A half-written attempt, made up for the test: files, but no mark of success.
+    row(5).write.parquet(f"{path}/batch_id=1/attempt=broken")
+    os.remove(f"{path}/batch_id=1/attempt=broken/_SUCCESS")
+    current = lambda: [r.lines for r in feed_stream.latest_versions(spark, path, ["customer_key"], schema).collect()]
+    assert current() == [1]
+    write(row(2), 1)
+    write(row(3), 1)  # run again after it had finished
+    assert current() == [2]
+
+
+def test_a_stream_job_goes_on_in_its_folder(spark, sf0001, tmp_path):
+    from salescope import jobs
+
+    base = str(tmp_path / "late")
+    first = jobs.stream_late_lines(spark, sf0001, base, late_days=10).collect()
+    assert jobs.stream_late_lines(spark, sf0001, base, late_days=10).collect() == first
+    default = jobs.stream_late_lines(spark, sf0001).collect()
+    assert sum(r.late_lines for r in first) < sum(r.late_lines for r in default)
+    assert [r.received_lines for r in first] == [r.received_lines for r in default]
