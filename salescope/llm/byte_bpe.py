@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescope.llm.pretokens import BoundedCache, split
+from salescope.llm.pretokens import BoundedCache, split, split_at_blanks
 from salescope.llm.word_hashes import small_batches
 
 NEVER = 1 << 62
@@ -112,16 +112,15 @@ class Transducer:
     def _step(self, state: int, byte: int) -> int:
         """Read one byte: the next state and the token that ends with this byte."""
         guesses, ended = [], -1
+        trie, ends, inner = self._trie, self._ends, self._inner
         for guess in self._states[state]:
-            child = self._trie.get((guess & LOW) << 8 | byte)
+            child = trie.get((guess & LOW) << 8 | byte)
             if child is None:
                 continue
             last = guess >> 32
-            if ended < 0 and child in self._ends:
-                token = self._ends[child]
-                if not last or self.may_follow(last - 1, token):
-                    ended = token
-            if child in self._inner:
+            if ended < 0 and (token := ends.get(child, -1)) >= 0 and (not last or self.may_follow(last - 1, token)):
+                ended = token
+            if child in inner:
                 guesses.append(last << 32 | child)
         target = (*guesses, ended + 1 << 32)
         number = self._numbers.get(target)
@@ -164,27 +163,60 @@ class Transducer:
         return out + self._emit(ended, len(ended))
 
 
-def decode_stream(chunks: Iterable[Iterable[int]], vocabulary: dict[int, bytes], errors: str = "replace") -> Iterator[str]:
+class Vocabulary:
+    """The bytes of all tokens in one array, from which whole runs of tokens are copied at once."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self._bytes = np.frombuffer(b"".join(ranks), np.uint8)
+        lengths = np.fromiter(map(len, ranks), np.int64, len(ranks))
+        ids = np.fromiter(ranks.values(), np.int64, len(ranks))
+        self._lengths, self._begins = np.zeros((2, ids.max() + 1), np.int64)
+        self._lengths[ids], self._begins[ids] = lengths, np.cumsum(lengths) - lengths
+
+    def join(self, tokens: np.ndarray) -> bytes:
+        """The bytes of ``tokens``, one after another."""
+        lengths = self._lengths[tokens]
+        shift = self._begins[tokens] - (np.cumsum(lengths) - lengths)
+        return self._bytes[np.repeat(shift, lengths) + np.arange(int(lengths.sum()))].tobytes()
+
+
+def decode_stream(chunks: Iterable[np.ndarray], vocabulary: Vocabulary, errors: str = "replace") -> Iterator[str]:
     """Text as chunks of tokens arrive; a character cut between tokens waits for its last byte."""
     machine = codecs.getincrementaldecoder("utf-8")(errors)
     for tokens in chunks:
-        yield machine.decode(b"".join(map(vocabulary.__getitem__, tokens)))
+        yield machine.decode(vocabulary.join(tokens))
     yield machine.decode(b"", True)
 
 
+class TextEncoder(BoundedCache):
+    """The ids of chunks of text, as little-endian 32-bit integers; each pre-token is encoded by itself."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self._encode = Transducer(ranks).encode
+        super().__init__(self._make_ids, 1 << 19)
+
+    def _make_ids(self, chunk: str) -> bytes:
+        pieces = split(chunk)
+        if len(pieces) > 1:
+            return b"".join(map(self.__getitem__, pieces))
+        return np.array(self._encode(chunk.encode()), "<u4").tobytes()
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a whole text."""
+        return b"".join(map(self.__getitem__, split_at_blanks(text)))
+
+
 @lru_cache(maxsize=2)
-def _worker_cache(shared) -> BoundedCache:
-    """Encoded pre-tokens of this worker, as little-endian 32-bit ids."""
-    encode = Transducer(shared.value).encode
-    return BoundedCache(lambda piece: np.array(encode(piece.encode()), "<u4").tobytes())
+def worker_encoder(shared) -> TextEncoder:
+    """The encoder of this worker for a broadcast vocabulary."""
+    return TextEncoder(shared.value)
 
 
-def _decode(ids: pa.Scalar, vocabulary: dict[int, bytes]) -> str | None:
+def _decode(ids: pa.Scalar, vocabulary: Vocabulary) -> str | None:
     if not ids.is_valid:
         return None
     tokens = np.frombuffer(ids.as_buffer(), "<u4")
-    chunks = (tokens[k : k + 65536].tolist() for k in range(0, len(tokens), 65536))
-    return "".join(decode_stream(chunks, vocabulary))
+    return "".join(decode_stream((tokens[k : k + 65536] for k in range(0, len(tokens), 65536)), vocabulary))
 
 
 def encode_texts(
@@ -201,10 +233,10 @@ def encode_texts(
     shared = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = _worker_cache(shared).__getitem__
-        vocabulary = {rank: token for token, rank in shared.value.items()}
+        encode = worker_encoder(shared).encode
+        vocabulary = Vocabulary(shared.value) if decoded else None
         for batch in small_batches(batches, 1):
-            ids = pa.array([b"".join(map(ids_of, split(text.as_py()))) for text in batch.column(1)], pa.binary())
+            ids = pa.array([encode(text.as_py()) for text in batch.column(1)], pa.binary())
             columns = {"id": batch.column(0), "token_ids": ids}
             if decoded:
                 columns["decoded"] = pa.array([_decode(i, vocabulary) for i in ids], pa.string())
@@ -221,10 +253,10 @@ def decode_texts(encoded: DataFrame, ranks_path: str, id_col: str = "doc_id") ->
 
     Bytes that are no UTF-8, as at the end of a cut sequence, become U+FFFD.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast({rank: token for token, rank in read_ranks(ranks_path).items()})
+    shared = encoded.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = shared.value
+        vocabulary = Vocabulary(shared.value)
         for batch in small_batches(batches, 0):
             texts = [_decode(ids, vocabulary) for ids in batch.column(0)]
             yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(texts, pa.string())], ["id", "text"])

@@ -20,8 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescope.llm.byte_bpe import _worker_cache, read_ranks
-from salescope.llm.pretokens import split
+from salescope.llm.byte_bpe import read_ranks, worker_encoder
 
 OPEN, BODY, CLOSE = range(3)
 
@@ -55,8 +54,7 @@ def _encode_turns(shared, template: ChatTemplate, reserved: int, kind: str):
     marks = np.arange(reserved, reserved + 3, dtype="<u4")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = _worker_cache(shared).__getitem__
-        encode = lambda text: b"".join(map(ids_of, split(text)))
+        encode = worker_encoder(shared).encode
         for batch in batches:
             ids, begins, ends = [], [], []
             said = list(zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True))

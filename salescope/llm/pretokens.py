@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import regex
 
 # The split pattern of the byte-level vocabularies this package reads.
@@ -27,15 +29,21 @@ def byte_letters() -> dict[int, str]:
     return {byte: chr(byte) for byte in printable} | {byte: chr(0x100 + k) for k, byte in enumerate(hidden)}
 
 
+# From a blank after other text to the next such blank: pre-tokens never reach across.
+split_at_blanks = re.compile(rf"(?s:.)[^ ]*(?:(?<=[{WHITE_SPACE}]) [^ ]*)*").findall
+
+
 class BoundedCache(dict):
-    """Results of ``make`` by key, emptied when it holds ``limit`` of them."""
+    """Results of ``make`` by key, emptied when it holds ``limit`` of them; long keys are not kept."""
 
-    def __init__(self, make, limit: int = 1 << 18):
+    def __init__(self, make, limit: int = 1 << 18, longest: int = 64):
         super().__init__()
-        self._make, self._limit = make, limit
+        self._make, self._limit, self._longest = make, limit, longest
 
     def __missing__(self, key):
-        if len(self) >= self._limit:
-            self.clear()
-        value = self[key] = self._make(key)
+        value = self._make(key)
+        if len(key) <= self._longest:
+            if len(self) >= self._limit:
+                self.clear()
+            self[key] = value
         return value

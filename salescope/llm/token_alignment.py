@@ -7,22 +7,20 @@ tell which of them overlap.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import sentencepiece
 from tokenizers import Tokenizer
 
-from salescope.llm.pretokens import WHITE_SPACE, byte_letters
+from salescope.llm.pretokens import byte_letters, split_at_blanks
 
-_CHUNKS = re.compile(rf" [^ ]*(?:(?<=[{WHITE_SPACE}]) [^ ]*)*").findall
 _BLANK = "▁"
 
 
 def chunks_of(text: str) -> list[str]:
     """A blank and ``text``, in chunks from a blank after other text to the next one; nothing for an empty text."""
-    return _CHUNKS(" " + text) if text else []
+    return split_at_blanks(" " + text) if text else []
 
 
 @dataclass

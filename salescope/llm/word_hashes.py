@@ -2,7 +2,7 @@
 
 A word is a run of bytes other than the ASCII white space 0x20 and 0x09-0x0D;
 ``A-Z`` count as ``a-z``. The work is done by NumPy on the UTF-8 bytes of an
-Arrow column, about 10 ns a byte, in blocks that keep the memory near 50 MB
+Arrow column, about 10 ns a byte, in blocks that keep the memory near 15 MB
 whatever the length of a text (a single word of more than a block's size takes
 40 bytes for each of its own).
 """
@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256)
