@@ -8,10 +8,18 @@ from pyspark.sql import functions as F
 from salescope.session import run_folder
 
 BROADCAST_BYTES = 48 << 20
+BATCH_ROWS = 1000
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` of a folder of tables."""
+    """The Parquet table ``name`` of a folder of tables.
+
+    Texts can be long, so Python workers get at most ``BATCH_ROWS`` of them at once,
+    unless the session asks for another number than Spark's default.
+    """
+    rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(rows) == "10000":
+        spark.conf.set(rows, BATCH_ROWS)
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 

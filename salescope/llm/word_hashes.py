@@ -144,3 +144,5 @@ def small_batches(batches: Iterable[pa.RecordBatch], text: int, limit: int = 4 <
             end = max(begin + 1, int(np.searchsorted(total, total[begin] - sizes[begin] + limit, "right")))
             yield batch.slice(begin, end - begin)
             begin = end
+        # Several workers share an executor's memory: what this batch took goes back.
+        pa.default_memory_pool().release_unused()
