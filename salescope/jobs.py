@@ -24,12 +24,14 @@ from salescope.plans import (
     forecasts,
     identity,
     maintenance,
+    nightly,
     orders,
     part_to_whole,
     performance,
     pricing,
     quality,
     recommendations,
+    revenue,
     segmentation,
     trends,
 )
@@ -351,6 +353,24 @@ def gross_margin_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pricing.gross_margin_report(_star(spark, tables_dir))
 
 
+def customer_revenue_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of all revenue the best customers bring, with a class A, B or C for each."""
+    return revenue.customer_revenue_concentration(_star(spark, tables_dir))
+
+
+def revenue_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each category's yearly revenue change by volume, price, and products added or dropped."""
+    return revenue.revenue_change_drivers(_star(spark, tables_dir))
+
+
+def sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, orders and buyers at every level of period, product and country.
+
+    Dashboards read the lasting table ``salescope.sales_cube``.
+    """
+    return replace_table(revenue.sales_cube(_star(spark, tables_dir)), "sales_cube")
+
+
 def revenue_forecast(spark: SparkSession, tables_dir: str, horizon: int = 12) -> DataFrame:
     """Each category's monthly revenue for the coming ``horizon`` months, from trend and season."""
     return forecasts.revenue_forecast(_star(spark, tables_dir), horizon=horizon)
@@ -498,6 +518,17 @@ def load_star_csv(spark: SparkSession, csv_dir: str) -> DataFrame:
     return star_csv.load_star_csv(spark, csv_dir)
 
 
+def clean_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines without copies and impossible dates; also the lasting table ``salescope.clean_sales``."""
+    return replace_table(nightly.clean_order_lines(_star(spark, tables_dir).fact), "clean_sales")
+
+
+def nightly_refresh(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Renew the tables from catalog and feed, check them, publish the reports; return what changed."""
+    catalog, feed = read_table(spark, tables_dir, "catalog_lines"), read_table(spark, tables_dir, "sales_feed", FEED_SCHEMA)
+    return nightly.nightly_refresh(_star(spark, tables_dir), catalog, feed, run_folder(spark, "nightly_refresh"), as_of)
+
+
 def conform_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge customer records of one person; write cleaned customers and re-keyed order lines.
 

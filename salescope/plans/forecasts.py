@@ -22,7 +22,8 @@ SEASONS = 12
 LEAST_HISTORY = 24
 
 
-def _known_dates(star: Star) -> DataFrame:
+def known_dates(star: Star) -> DataFrame:
+    """Order lines whose date is neither missing nor the one that stands for an unknown date."""
     return star.dated_lines().where(F.col("order_date") != F.lit(UNKNOWN_DATE))
 
 
@@ -36,7 +37,7 @@ def revenue_forecast(star: Star, *, horizon: int = 12) -> DataFrame:
     Below 24 months of history the forecast is null.
     """
     number = (F.year("order_date") * 12 + F.month("order_date") - 1).alias("month")
-    lines = _known_dates(star).groupBy("product_key", number).agg(F.sum("sales_amount").alias("revenue"))
+    lines = known_dates(star).groupBy("product_key", number).agg(F.sum("sales_amount").alias("revenue"))
     monthly = star.with_products(lines, ["category"]).groupBy("category", "month").agg(F.coalesce(F.sum("revenue"), F.lit(0)).cast("double").alias("revenue"))
     monthly = materialize(monthly)
     span = monthly.groupBy("category").agg(F.min("month").alias("first")).crossJoin(F.broadcast(monthly.agg(F.max("month").alias("last"))))
@@ -122,7 +123,7 @@ def customer_churn_risk(
     """
     train, now = F.lit(resolve_as_of(train_date)), F.lit(resolve_as_of(as_of))
     early = F.col("order_date") <= train
-    lines = _known_dates(star).where(F.col("customer_key").isNotNull() & (F.col("order_date") <= now))
+    lines = known_dates(star).where(F.col("customer_key").isNotNull() & (F.col("order_date") <= now))
 
     def measures(kept: Column, day: Column, suffix: str) -> list[Column]:
         return [
