@@ -60,6 +60,15 @@ class Element:
     children: list = field(default_factory=list)
     kind: str = ""  # "svg", "text" inside the text of a drawing, "math", or empty for HTML
     apart: bool = False  # drawn at a place of its own, so its words do not join others
+    columns: int = 1  # of its table that a cell takes
+    rows: int = 1
+    first: int = 1  # the number of a list's first item
+
+
+def _number(text: str | None, least: int, most: int, default: int = 1) -> int:
+    """The whole number that an attribute begins with, within limits."""
+    found = re.match(r"\s*([+-]?[0-9]{1,9})", text or "")
+    return min(max(int(found[1]), least), most) if found else default
 
 
 class TreeBuilder(HTMLParser):
@@ -141,6 +150,12 @@ class TreeBuilder(HTMLParser):
         hidden = tag in HIDDEN or "hidden" in named or "display:none" in style or "visibility:hidden" in style
         element = Element(tag, hidden or bool(kind) and tag in FOREIGN_HIDDEN, kind=kind)
         element.apart = kind == "text" and (tag == "text" or not named.keys().isdisjoint(("x", "y", "dy"))) or kind == "math" and tag == "mtd"
+        if tag in CELLS:
+            # Browsers' limits. A height of 0 reaches to the end of the table.
+            element.columns = _number(named.get("colspan"), 1, 1000)
+            element.rows = _number(named.get("rowspan"), 0, 65534) or 65534
+        elif tag == "ol":
+            element.first = _number(named.get("start"), -(10**9), 10**9)
         self._add(element, part or tag in ("script", "style", "template"))
         if tag not in VOID and not (closed and kind):
             self._push(element)
@@ -172,6 +187,15 @@ class Layout:
         self.out: list[str] = []
         self.gap = 0  # line breaks due before the next text
         self.blank = False
+        self.held = ""  # white space of preformatted text, shown if more text follows
+
+    def preformatted(self, data: str) -> None:
+        """Add text whose white space counts."""
+        solid = data.rstrip(" \t\n\r\f")
+        if solid:
+            self.text(self.held + solid, keep=True)
+            self.held = ""
+        self.held += data[len(solid) :]
 
     def text(self, data: str, keep: bool = False) -> None:
         words = data if keep else re.sub(r"[ \t\n\r\f]+", " ", data)
@@ -186,13 +210,16 @@ class Layout:
         self.out.append(words)
 
     def line(self, breaks: int) -> None:
-        self.gap, self.blank = max(self.gap, breaks), False
+        self.gap, self.blank, self.held = max(self.gap, breaks), False, ""
 
-    def render(self, element: Element, marker: str = "") -> Generator:
+    def render(self, element: Element, marker: str = "", keep: bool = False) -> Generator:
         """Add the visible text of ``element`` and all below it; a step for ``run``."""
         if element.hidden:
             return
         tag = element.tag
+        if tag == "br" and keep:
+            self.held += "\n"
+            return
         if tag == "br":
             self.gap, self.blank = min(self.gap + 1, 2), False
             return
@@ -210,15 +237,19 @@ class Layout:
         if marker:
             self.text(marker)
             self.blank = True
-        number = 0
-        for child in element.children:
-            if isinstance(child, str):
-                self.text(child, keep=tag == "pre" and bool(child.strip()))
+        number = element.first - 1
+        keep |= tag == "pre"
+        for place, child in enumerate(element.children):
+            if isinstance(child, str) and keep:
+                # A line break right after the tag is not part of the text.
+                self.preformatted(child.removeprefix("\n") if tag == "pre" and not place else child)
+            elif isinstance(child, str):
+                self.text(child)
             elif child.tag == "li":
                 number += 1
-                yield self.render(child, f"{number}." if tag == "ol" else "-")
+                yield self.render(child, f"{number}." if tag == "ol" else "-", keep)
             else:
-                yield self.render(child)
+                yield self.render(child, keep=keep)
         self.blank |= element.apart
         if breaks:
             self.line(breaks)
@@ -236,14 +267,22 @@ def _rows(element: Element) -> Iterator[Element]:
 def table_lines(table: Element) -> Generator:
     """The rows of a table as lines, with cells padded to the width of their column; a step for ``run``."""
     rows = []
+    taken: dict[int, int] = {}  # columns that cells of earlier rows reach into, and for how many rows more
     for row in _rows(table):
         if row.tag == "caption":
             rows.append([(yield rendered(row))])
             continue
-        cells = []
+        cells, below = [], {}
         for cell in row.children:
             if isinstance(cell, Element) and cell.tag in CELLS and not cell.hidden:
-                cells.append(re.sub(r"\s*\n\s*", " / ", (yield rendered(cell))))
+                while len(cells) in taken:
+                    cells.append("")
+                if cell.rows > 1:
+                    below |= dict.fromkeys(range(len(cells), len(cells) + cell.columns), cell.rows - 1)
+                cells += [re.sub(r"\s*\n\s*", " / ", (yield rendered(cell))), *[""] * (cell.columns - 1)]
+        taken = {column: left - 1 for column, left in taken.items() if left > 1} | below
+        while cells and not cells[-1]:
+            cells.pop()
         rows.append(cells)
     columns = max((len(r) for r in rows if len(r) > 1), default=0)
     widths = [max((len(r[k]) for r in rows if len(r) > max(k, 1)), default=0) for k in range(columns)]

@@ -15,12 +15,13 @@ from salescope.llm.shared import small_side, store
 
 PRECISION = 10  # log2 of the sketch's buckets: a standard error of 3.3 percent
 MARGIN = 0.15  # over four standard errors
+BLANKS = " \t\r\f\v\x85\xa0\u2028\u2029\u3000\ufeff"
 
 
 def _lines(docs: DataFrame, *columns: str) -> DataFrame:
     """One row for each line, with a 128-bit key of its trimmed lower-case text."""
     line = docs.select(*columns, F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    plain = F.lower(F.trim("line"))
+    plain = F.lower(F.btrim("line", F.lit(BLANKS)))
     return line.filter(F.length(plain) > 0).select(
         *columns, "at", "line", F.xxhash64(plain).alias("h1"), F.xxhash64(F.lit(1), plain).alias("h2")
     )
@@ -43,7 +44,7 @@ def remove_site_boilerplate(
 ) -> DataFrame:
     """Remove lines that occur on at least ``least_sites`` different sites.
 
-    Lines are equal up to case and surrounding blanks, and count whatever their
+    Lines are equal up to case and surrounding white space, and count whatever their
     length; only blank lines always stay. Returns the rows of ``docs`` with the
     shortened text and ``removed_lines``; every document stays, if need be with an
     empty text, and a null text stays null. A null site is no site. Ids must be
@@ -57,11 +58,14 @@ def remove_site_boilerplate(
     tagged = lambda at, line: F.concat(at.cast("string"), F.lit(":"), line)
     hits = lines.join(small_side(common, 64), ["h1", "h2"], "left_semi").groupBy("id")
     hits = store(hits.agg(F.collect_list(tagged(F.col("at"), F.col("line"))).alias("hits")), "boilerplate_hits")
-    found = docs.select(*names).join(small_side(hits.select(F.col("id").alias("_hit_id"), "hits"), 400), F.col(id_col) == F.col("_hit_id"), "left")
-    kept = F.array_except(F.transform(F.split(text_col, "\n"), lambda line, at: tagged(at, line)), "hits")
+    # Longer than any column of the documents, so that no name occurs twice.
+    hit_id, removed = (name + "_" * max(map(len, names)) for name in ("id", "hits"))
+    hits = hits.toDF(hit_id, removed)
+    found = docs.select(*names).join(small_side(hits, 400), F.col(id_col) == F.col(hit_id), "left")
+    kept = F.array_except(F.transform(F.split(text_col, "\n"), lambda line, at: tagged(at, line)), removed)
     untagged = lambda x: F.substr(x, F.locate(":", x) + 1)
     text = F.array_join(F.transform(kept, untagged), "\n")
-    text = F.when(F.col("hits").isNull(), F.col(text_col)).otherwise(text)
+    text = F.when(F.col(removed).isNull(), F.col(text_col)).otherwise(text)
     return found.select(
-        *(text.alias(c) if c == text_col else F.col(c) for c in names), F.coalesce(F.size("hits"), F.lit(0)).alias("removed_lines")
+        *(text.alias(c) if c == text_col else F.col(c) for c in names), F.coalesce(F.size(removed), F.lit(0)).alias("removed_lines")
     )
