@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescope.llm.shared import small_side, store
+from salescope.llm.shared import store
 from salescope.llm.word_hashes import mix, small_batches, window_hashes, words_of
 
 LEAST_WORDS = 20
@@ -161,10 +161,9 @@ def remove_repeated_passages(
             yield pa.RecordBatch.from_arrays(columns, ["key", "id", "version", "unit"])
 
     later = _later_units(store(rows.mapInArrow(find, f"key long, id {kind}, version int, unit int"), "units"))
-    later = store(later, "later_units").withColumnsRenamed({"id": "later_id", "version": "later_version"})
-    mean = later.agg(F.avg(F.size("units"))).first()[0] or 0
+    later = later.withColumnsRenamed({"id": "later_id", "version": "later_version"})
     same = F.col("id").eqNullSafe(F.col("later_id")) & (F.col("version") == F.col("later_version"))
-    joined = rows.join(small_side(later, 64 + int(8 * mean)), same, "left").select("id", "text", "units")
+    joined = rows.join(later.hint("merge"), same, "left").select("id", "text", "units")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 1):
