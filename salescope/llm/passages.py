@@ -26,6 +26,7 @@ from salescope.llm.word_hashes import mix, small_batches, window_hashes, words_o
 LEAST_WORDS = 20
 MARGIN, SPACING = 8, 8  # words from the ends of a sentence to a cut inside it, and between such cuts on average
 COMMON = 20_000  # at most so many keys can have more than one in 20,000 of all units
+BATCH_BYTES = 1 << 20  # of text at once; cutting it takes some 16 times as much memory
 WHOLE_TEXT = -1  # unit numbers below it stand for whole lines
 _ENDS = np.isin(np.arange(256), list(b".!?"))
 _BASE = 0xA0761D6478BD642F
@@ -154,7 +155,7 @@ def remove_repeated_passages(
     line_words = least_words if line_words is None else line_words
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, 2):
+        for batch in small_batches(batches, 2, BATCH_BYTES):
             units = units_of(batch.column(2), least_words, line_words)
             owner = pa.array(units.key_text)
             columns = [pa.array(units.keys), batch.column(0).take(owner), batch.column(1).take(owner), pa.array(units.key_unit)]
@@ -166,7 +167,7 @@ def remove_repeated_passages(
     joined = rows.join(later.hint("merge"), same, "left").select("id", "text", "units")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, 1):
+        for batch in small_batches(batches, 1, BATCH_BYTES):
             texts, left, pieces, removed = batch.column(1), [], [], []
             spans = repeated_spans(units_of(texts, least_words, line_words), batch.column(2), least_words)
             for text, cuts in zip(texts, spans, strict=True):
