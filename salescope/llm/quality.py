@@ -28,6 +28,7 @@ JUNK = ("symbols", "capitals", "variety", "bars", "people_junk")
 TOXIC = ("insults", "people_toxic")
 HEURISTICS = (*JUNK[:-1], *TOXIC[:-1])
 BUCKETS = 1 << 20
+OTHERS = 50  # with so many documents that people voted on, each of the others counts half
 PREFIXES = (4, 6)  # bytes at the beginning of a word that count as features of their own
 _STYLE = 64  # further weights, for the shares below in tenths
 _PARTS = np.ones(256, bool)  # all but letters, digits and bytes of other alphabets part words
@@ -102,25 +103,25 @@ def estimate_labellers(votes: np.ndarray, counts: np.ndarray, prior: float = 0.8
     return good[1], chances, posterior[:, 1]
 
 
-def train_scorer(features: list[np.ndarray], sound: np.ndarray, least: int = 5, rounds: int = 60) -> np.ndarray:
+def train_scorer(features: list[np.ndarray], sound: np.ndarray, trust: np.ndarray, least: int = 5, rounds: int = 60) -> np.ndarray:
     """Logistic regression on sets of features; the last weight is the constant.
 
-    Only features that speak for a fault take part (at least e times as frequent
-    in faulty documents, and in ``least`` documents or more), so a long text
-    cannot hide one behind much ordinary prose. They are scaled by their log
-    odds, and both classes weigh the same.
+    ``trust`` says how much each document counts. Only features that speak for a
+    fault take part (at least e times as frequent in faulty documents, and in
+    ``least`` documents or more), so a long text cannot hide one behind much
+    ordinary prose. They are scaled by their log odds, and both classes weigh the same.
     """
     width = BUCKETS + _STYLE
     columns = np.concatenate(features)
     rows = np.repeat(np.arange(len(features)), [len(f) for f in features])
-    share = np.clip(sound.mean(), 1e-3, 1 - 1e-3)
-    users, good = np.bincount(columns, minlength=width), np.bincount(columns, sound[rows], width)
+    share = np.clip(np.average(sound, weights=trust), 1e-3, 1 - 1e-3)
+    users, good = np.bincount(columns, trust[rows], width), np.bincount(columns, (trust * sound)[rows], width)
     odds = np.log(good / share + 1) - np.log((users - good) / (1 - share) + 1)
-    odds[(users < least) | ((odds > -1) & (np.arange(width) < BUCKETS))] = 0
+    odds[(np.bincount(columns, minlength=width) < least) | ((odds > -1) & (np.arange(width) < BUCKETS))] = 0
     used = odds[columns] != 0
     columns, rows = columns[used], rows[used]
     scale = odds[columns]
-    balance = np.where(sound > 0.5, 0.5 / share, 0.5 / (1 - share))
+    balance = np.where(sound > 0.5, 0.5 / share, 0.5 / (1 - share)) * trust / trust.mean()
     weights, squares = np.zeros(width + 1), np.full(width + 1, 1e-8)
     for _ in range(rounds):
         score = np.bincount(rows, weights[columns] * scale, len(features)) + weights[-1]
@@ -137,66 +138,65 @@ def classify_quality(
     """Score every document; keep those that are likely good.
 
     ``labels`` (``doc_id``, ``quality``, ``toxic``; 0 or 1) are people's votes on
-    some documents: good means of quality 1 and not toxic. Returns the id,
-    ``score`` (0 to 1, by the worse of both faults), ``weak_score`` (the labellers' posterior) and ``kept``
-    (``score`` of at least ``least``). A null text is an empty one. The labellers
-    are estimated over all documents; the scorer is trained on about ``sample``
-    of them, chosen by a hash of the id, which bounds what the driver holds.
+    some documents: good means of quality 1 and not toxic. Returns one row per
+    input row: the id, ``score`` (0 to 1, by the worse of both faults),
+    ``weak_score`` (the labellers' posterior) and ``kept`` (``score`` of at least
+    ``least``). A null text is an empty one; ids may be null or repeated, and
+    people's votes count for all rows of an id. Of several votes on one document
+    the worst counts.
+
+    The labellers are estimated over all documents. The scorer is trained on the
+    posteriors of about ``sample`` documents, which bounds what the driver holds:
+    half of them such that people have voted on, half any others. The more of
+    the former there are, the less each of the others counts.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = docs.schema[id_col].dataType.simpleString()
-    names = HEURISTICS
-
-    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, 1):
-            votes, _ = document_features(batch.column(1))
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(v) for v in votes.T)], ["id", *names])
-
-    votes = rows.mapInArrow(vote, f"id {kind}, " + ", ".join(f"{n} byte" for n in names))
-    people = {"people_junk": F.lit(ABSTAIN), "people_toxic": F.lit(ABSTAIN)}
-    if labels is not None:
-        said = labels.groupBy(F.col("doc_id").alias("id")).agg(F.min("quality").alias("sound"), F.min(1 - F.col("toxic")).alias("mild"))
-        votes = votes.join(said, "id", "left")
-        people = {"people_junk": F.coalesce("sound", F.lit(ABSTAIN)), "people_toxic": F.coalesce("mild", F.lit(ABSTAIN))}
-    votes = store(votes.select("id", *names, *(vote.cast("byte").alias(name) for name, vote in people.items())), "votes")
-    everyone = [*JUNK, *TOXIC]
-    patterns = votes.groupBy(*everyone).count().toPandas()
+    session, everyone = docs.sparkSession, [*JUNK, *TOXIC]
+    if labels is None:
+        labels = session.createDataFrame([], f"doc_id {kind}, quality int, toxic int")
+    said = labels.groupBy(F.col("doc_id").alias("id")).agg(F.min("quality").alias("sound"), F.min(1 - F.col("toxic")).alias("mild"))
+    said = store(said.filter("id is not null and (sound is not null or mild is not null)"), "people")
+
+    def run(weights=None, active_too: bool = False):
+        def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in small_batches(batches, 1):
+                votes, active = document_features(batch.column(1))
+                columns = {"id": batch.column(0)} | {n: pa.array(v) for n, v in zip(HEURISTICS, votes.T, strict=True)}
+                if active_too:
+                    columns["active"] = pa.array([a.tobytes() for a in active], pa.binary())
+                if weights is not None:
+                    sums = np.array([min(w[a].sum() + w[-1] for w in weights.value) for a in active])
+                    columns["score"] = pa.array(1 / (1 + np.exp(-np.clip(sums, -30, 30))), pa.float64())
+                yield pa.RecordBatch.from_pydict(columns)
+
+        return judge
+
+    def voted(texts: DataFrame, judge, more: str = "") -> DataFrame:
+        """The votes of heuristics and people on each of ``texts``."""
+        votes = texts.mapInArrow(judge, f"id {kind}, " + ", ".join(f"{n} byte" for n in HEURISTICS) + more).join(said, "id", "left")
+        people = {"people_junk": "sound", "people_toxic": "mild"}
+        return votes.withColumns({n: F.coalesce(c, F.lit(ABSTAIN)).cast("byte") for n, c in people.items()}).drop("sound", "mild")
+
+    patterns = voted(rows, run()).groupBy(*everyone).count().toPandas()
     if patterns.empty:
         return rows.selectExpr("id", "cast(null as double) score", "cast(null as double) weak_score", "false kept").withColumnRenamed("id", id_col)
     counts = patterns["count"].to_numpy(float)
     sound, mild = (estimate_labellers(patterns[list(group)].to_numpy(), counts)[2] for group in (JUNK, TOXIC))
     weak = patterns[everyone].assign(sound=sound, mild=mild)
-    weak = docs.sparkSession.createDataFrame(weak, ", ".join(f"{n} byte" for n in everyone) + ", sound double, mild double")
-    judged = votes.join(F.broadcast(weak), everyone)
-
-    # Where people have labelled documents, the scorer learns from those.
-    labelled = (patterns["people_junk"] != ABSTAIN) & (patterns["people_toxic"] != ABSTAIN)
-    labelled &= counts[labelled].sum() >= 100
-    total = int(counts[labelled].sum() or counts.sum())
-    chosen = F.pmod(F.xxhash64("id", F.lit(7)), F.lit(1 << 20)) < round((1 << 20) * min(1.0, sample / total))
-    if labelled.any():
-        learnt = judged.filter(f"people_junk <> {ABSTAIN} and people_toxic <> {ABSTAIN}")
-    else:
-        learnt = judged
-    learnt, judged = learnt.filter(chosen).select("id", "sound", "mild"), judged.selectExpr("id", "sound * mild as weak_score")
-
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, 1):
-            active = document_features(batch.column(1))[1]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([a.tobytes() for a in active], pa.binary())], ["id", "active"])
-
-    train = rows.filter(chosen).mapInArrow(features, f"id {kind}, active binary").join(learnt, "id").toPandas()
-    active = [np.frombuffer(a, np.int32) for a in train["active"]]
-    fit = lambda fault: train_scorer(active, train[fault].to_numpy()) if active else np.append(np.zeros(BUCKETS + _STYLE), 1)
-    weights = [fit("sound"), fit("mild")]
-    shared = docs.sparkSession.sparkContext.broadcast(weights)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = shared.value
-        for batch in small_batches(batches, 1):
-            active = document_features(batch.column(1))[1]
-            sums = np.array([min(w[a].sum() + w[-1] for w in weights) for a in active])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(1 / (1 + np.exp(-np.clip(sums, -30, 30))), pa.float64())], ["id", "score"])
-
-    scored = rows.mapInArrow(score, f"id {kind}, score double").join(judged, "id", "left")
-    return scored.select(F.col("id").alias(id_col), "score", "weak_score", (F.col("score") >= least).alias("kept"))
+    weak = F.broadcast(session.createDataFrame(weak, ", ".join(f"{n} byte" for n in everyone) + ", sound double, mild double"))
+
+    def drawn(total: float, *columns: str):
+        return F.pmod(F.xxhash64(*columns, F.lit(7)), F.lit(1 << 40)) < int((1 << 40) * min(1.0, sample / 2 / max(total, 1)))
+
+    chosen = said.filter(drawn(said.count(), "id")).select("id", F.lit(True).alias("by_people"))
+    chosen = rows.join(F.broadcast(chosen), "id", "left").filter(F.col("by_people") | drawn(counts.sum(), "id", "text"))
+    train = voted(chosen.select("id", "text"), run(active_too=True), ", active binary").join(weak, everyone).toPandas()
+    by_people = ((train["people_junk"] != ABSTAIN) | (train["people_toxic"] != ABSTAIN)).to_numpy()
+    trust = np.where(by_people, 1.0, OTHERS / (OTHERS + by_people.sum()))
+    active = [np.frombuffer(a, np.int32) for a in train.pop("active")]
+    fit = lambda fault: train_scorer(active, train[fault].to_numpy(), trust) if active else np.append(np.zeros(BUCKETS + _STYLE), 1)
+    weights = session.sparkContext.broadcast([fit("sound"), fit("mild")])
+    scored = voted(rows, run(weights), ", score double").join(weak, everyone)
+    weak_score = (F.col("sound") * F.col("mild")).alias("weak_score")
+    return scored.select(F.col("id").alias(id_col), "score", weak_score, (F.col("score") >= least).alias("kept"))

@@ -134,7 +134,7 @@ def shingle_sets(texts: pa.Array | pa.ChunkedArray, width: int = 5):
             yield np.zeros(0, np.uint64)
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], text: int, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Iterable[pa.RecordBatch], text: int, limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that the texts of column ``text`` take at most ``limit`` bytes, or are a single one."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
