@@ -10,6 +10,7 @@ and the item are compared along that alignment.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -94,13 +95,13 @@ def find_contamination(
     """Find documents that hold a passage of a benchmark item.
 
     Words are compared without regard to the case of A-Z. Returns one row per
-    document: the id, ``item_id`` (of the item with the most words in common,
-    null if none), ``overlap_words`` and ``kept`` (no passage was found). Items
+    input row, also where ids are null or repeated: the id, ``item_id`` (of the item with the most words in common, of
+    several the smallest, null if none), ``overlap_words`` and ``kept`` (no passage was found). Items
     without words, and with fewer words than a seed spans (8), match nothing.
     The benchmark is broadcast in blocks of ``block_chars`` characters, each of
     which takes one pass over the documents.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("version"))
     kind = docs.schema[id_col].dataType.simpleString()
     context = docs.sparkSession.sparkContext
 
@@ -112,20 +113,23 @@ def find_contamination(
                 for text, item, size in longest_overlaps(shared.value, words.hashes, words.first):
                     best[text] = max(best[text], (size, -int(shared.value.ids[item])), key=lambda x: (x[0], x[1] or 0))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array([None if i is None else -i for _, i in best], pa.int64()), pa.array([n for n, _ in best], pa.int64())],
-                    ["id", "item_id", "overlap_words"],
+                    [batch.column(0), batch.column(2), pa.array([None if i is None else -i for _, i in best], pa.int64()), pa.array([n for n, _ in best], pa.int64())],
+                    ["id", "version", "item_id", "overlap_words"],
                 )
 
         return run
 
-    schema = f"id {kind}, item_id long, overlap_words long"
-    found = None
+    schema = f"id {kind}, version long, item_id long, overlap_words long"
     items = benchmark.select(F.col(item_id_col).cast("long"), item_text_col).filter(F.col(item_id_col).isNotNull())
-    for index in _blocks(items, block_chars):
-        part = rows.mapInArrow(search(context.broadcast(index)), schema)
-        found = part if found is None else found.unionByName(part).groupBy("id").agg(
-            F.max_by("item_id", "overlap_words").alias("item_id"), F.max("overlap_words").alias("overlap_words")
-        )
-    if found is None:
+    parts = [rows.mapInArrow(search(context.broadcast(index)), schema) for index in _blocks(items, block_chars)]
+    if not parts:
         found = rows.selectExpr("id", "cast(null as long) item_id", "0L overlap_words")
+    elif len(parts) == 1:
+        found = parts[0].drop("version")
+    else:
+        # Rows equal in id and text meet in one group and come out as often as they went in.
+        best = F.max(F.struct("overlap_words", (-F.col("item_id")).alias("rank"))).alias("best")
+        copies = (F.count("*") / len(parts)).cast("int").alias("copies")
+        found = reduce(DataFrame.unionByName, parts).groupBy("id", "version").agg(best, copies)
+        found = found.select("id", (-F.col("best.rank")).alias("item_id"), "best.overlap_words", F.explode(F.sequence(F.lit(1), "copies"))).drop("col")
     return found.withColumn("kept", F.col("item_id").isNull()).withColumnRenamed("id", id_col)
