@@ -38,7 +38,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 class Transducer:
     """Encodes byte strings by the ranks of a vocabulary that holds all 256 single bytes."""
 
-    def __init__(self, ranks: dict[bytes, int], most_states: int = 1 << 17):
+    def __init__(self, ranks: dict[bytes, int], most_states: int = 1 << 16):
         self.ranks, self.most_states = ranks, most_states
         self.bytes_of = {rank: token for token, rank in ranks.items()}
         self._halves: dict[int, tuple[int, int]] = {}
@@ -193,7 +193,7 @@ class TextEncoder(BoundedCache):
 
     def __init__(self, ranks: dict[bytes, int]):
         self._encode = Transducer(ranks).encode
-        super().__init__(self._make_ids, 1 << 19)
+        super().__init__(self._make_ids, 1 << 18)
 
     def _make_ids(self, chunk: str) -> bytes:
         pieces = split(chunk)
@@ -206,7 +206,7 @@ class TextEncoder(BoundedCache):
         return b"".join(map(self.__getitem__, split_at_blanks(text)))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def worker_encoder(shared) -> TextEncoder:
     """The encoder of this worker for a broadcast vocabulary."""
     return TextEncoder(shared.value)
