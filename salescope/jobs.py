@@ -340,6 +340,13 @@ def customer_segment_migration(
     return segmentation.customer_segment_migration(_star(spark, tables_dir), from_date=from_date, to_date=to_date)
 
 
+def customer_value_forecast(
+    spark: SparkSession, tables_dir: str, train_date: str = "2013-12-31", as_of: str = "2014-12-31"
+) -> DataFrame:
+    """Revenue to expect of each customer, from what similar ones have spent in the last year."""
+    return segmentation.customer_value_forecast(_star(spark, tables_dir), train_date=train_date, as_of=as_of)
+
+
 # -- prices, forecasts and recommendations -----------------------------------------
 
 
