@@ -112,14 +112,18 @@ def train_scorer(features: list[np.ndarray], sound: np.ndarray, trust: np.ndarra
     ordinary prose. They are scaled by their log odds, and both classes weigh the same.
     """
     width = BUCKETS + _STYLE
-    columns = np.concatenate(features)
-    rows = np.repeat(np.arange(len(features)), [len(f) for f in features])
     share = np.clip(np.average(sound, weights=trust), 1e-3, 1 - 1e-3)
-    users, good = np.bincount(columns, trust[rows], width), np.bincount(columns, (trust * sound)[rows], width)
+    seen, users, good = np.zeros((3, width))
+    for k in range(0, len(features), 1000):  # some at a time, which keeps the arrays small
+        part = slice(k, k + 1000)
+        columns, sizes = np.concatenate(features[part]), [len(f) for f in features[part]]
+        seen += np.bincount(columns, minlength=width)
+        users += np.bincount(columns, np.repeat(trust[part], sizes), width)
+        good += np.bincount(columns, np.repeat((trust * sound)[part], sizes), width)
     odds = np.log(good / share + 1) - np.log((users - good) / (1 - share) + 1)
-    odds[(np.bincount(columns, minlength=width) < least) | ((odds > -1) & (np.arange(width) < BUCKETS))] = 0
-    used = odds[columns] != 0
-    columns, rows = columns[used], rows[used]
+    odds[(seen < least) | ((odds > -1) & (np.arange(width) < BUCKETS))] = 0
+    used = [f[odds[f] != 0] for f in features]
+    columns, rows = np.concatenate(used), np.repeat(np.arange(len(used)), [len(f) for f in used])
     scale = odds[columns]
     balance = np.where(sound > 0.5, 0.5 / share, 0.5 / (1 - share)) * trust / trust.mean()
     weights, squares = np.zeros(width + 1), np.full(width + 1, 1e-8)
