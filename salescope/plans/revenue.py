@@ -75,6 +75,23 @@ def revenue_change_drivers(star: Star) -> DataFrame:
     ).orderBy("category", "order_year")
 
 
+PERIODS = {"all": [], "year": ["order_year"], "month": ["order_year", "order_month"]}
+GOODS = {"all": [], "category": ["category"], "subcategory": ["category", "subcategory"]}
+PLACES = {"all": [], "country": ["country"]}
+
+
+def _numbered(dimension: DataFrame, levels: dict[str, list[str]]) -> DataFrame:
+    """The distinct values of a dimension's columns, with a number from 1 on for each member of a level."""
+    columns = list(levels.values())[-1]
+    ranks = [F.dense_rank().over(Window.orderBy(*by)).cast("long").alias(f"{level}_no") for level, by in levels.items() if by]
+    return dimension.select(*columns).distinct().select(*columns, *ranks)
+
+
+def _with_numbers(df: DataFrame, numbered: DataFrame, columns: list[str]) -> DataFrame:
+    same = [df[c].eqNullSafe(numbered[c]) for c in columns]
+    return df.join(F.broadcast(numbered), same).drop(*(numbered[c] for c in columns))
+
+
 def sales_cube(star: Star) -> DataFrame:
     """Revenue, quantity, orders and buyers at every level of period, product and country.
 
@@ -82,22 +99,48 @@ def sales_cube(star: Star) -> DataFrame:
     subcategories. ``period_level``, ``product_level`` and ``country_level`` tell a
     level without a column from a group whose value is null.
     """
-    sold = star.with_products(star.dated_lines(), ["category", "subcategory"])
-    # An order's lines of one subcategory are one row from here on; the levels multiply only these.
-    grain = sold.groupBy(
-        F.year("order_date").alias("order_year"), F.month("order_date").alias("order_month"), "category", "subcategory", "customer_key", "order_number"
-    ).agg(F.sum("sales_amount").alias("revenue"), F.sum("quantity").alias("quantity"))
-    return star.fact.sparkSession.sql(
-        """
-        SELECT
-          CASE WHEN grouping(order_year) = 1 THEN 'all' WHEN grouping(order_month) = 1 THEN 'year' ELSE 'month' END AS period_level,
-          CASE WHEN grouping(category) = 1 THEN 'all' WHEN grouping(subcategory) = 1 THEN 'category' ELSE 'subcategory' END AS product_level,
-          CASE WHEN grouping(country) = 1 THEN 'all' ELSE 'country' END AS country_level,
-          order_year, order_month, category, subcategory, country,
-          sum(revenue) AS total_revenue, sum(quantity) AS total_quantity,
-          count(DISTINCT order_number) AS total_orders, count(DISTINCT customer_key) AS total_customers
-        FROM {sales}
-        GROUP BY ROLLUP (order_year, order_month), ROLLUP (category, subcategory), ROLLUP (country)
-        """,
-        sales=star.with_customers(grain, ["country"]),
-    )
+    goods, places = materialize(_numbered(star.products, GOODS)), materialize(_numbered(star.customers, PLACES))
+    n_goods, n_places = goods.count() + 1, places.count() + 1
+    sold = star.with_customers(star.with_products(star.dated_lines(), ["category", "subcategory"]), ["country"])
+    sold = _with_numbers(_with_numbers(sold, goods, ["category", "subcategory"]), places, ["country"])
+    year = F.year("order_date").cast("long")
+    numbers = ["year_no", "month_no", "category_no", "subcategory_no", "country_no"]
+    lines = materialize(sold.withColumns({"year_no": year, "month_no": year * 12 + F.month("order_date") - 1}).select(
+        *numbers, "order_number", "customer_key", "sales_amount", "quantity"
+    ))
+    levels = [(p, g, c) for p in PERIODS for g in GOODS for c in PLACES]
+
+    def groups(cell) -> list:
+        """One number for each group that holds the cell, in the order of ``levels``, and one for the cell alone."""
+        member = lambda level: F.lit(0).cast("long") if level == "all" else cell(f"{level}_no")
+        return [((member(p) * n_goods + member(g)) * n_places + member(c)) * (len(levels) + 1) + i for i, (p, g, c) in enumerate([*levels, levels[-1]])]
+
+    def distinct(key: str, name: str) -> DataFrame:
+        # Each key lists the groups it is in, once each, so that the levels multiply neither a shuffle nor a hash table.
+        # A key with a single cell, as most orders have, is counted with that cell.
+        cells = lines.where(F.col(key).isNotNull()).groupBy(key).agg(F.collect_set(F.struct(*numbers)).alias("cells"))
+        held = F.array_distinct(F.flatten(F.transform("cells", lambda cell: F.array(*groups(lambda n: cell[n])[:-1]))))
+        alone = F.array(groups(lambda n: F.col("cells")[0][n])[-1])
+        return cells.select(F.explode(F.when(F.size("cells") == 1, alone).otherwise(held)).alias("group")).groupBy("group").agg(F.count(F.lit(1)).alias(name))
+
+    counts = {name: materialize(distinct(key, name)) for name, key in (("total_orders", "order_number"), ("total_customers", "customer_key"))}
+    cells = lines.groupBy(*numbers).agg(F.sum("sales_amount").alias("total_revenue"), F.sum("quantity").alias("total_quantity"))
+    cells = cells.withColumn("group", groups(F.col)[-1])
+    for count in counts.values():
+        cells = cells.join(count, "group", "left")
+    cells = cells.withColumns({"order_year": F.floor(F.col("month_no") / 12).cast("int"), "order_month": (F.pmod("month_no", F.lit(12)) + 1).cast("int")})
+    cells = cells.join(F.broadcast(goods), ["category_no", "subcategory_no"]).join(F.broadcast(places), "country_no")
+    labels = ["period_level", "product_level", "country_level"]
+    columns = PERIODS["month"] + GOODS["subcategory"] + PLACES["country"]
+    entries = []
+    for number, (p, g, c) in zip(groups(F.col), levels):
+        used = PERIODS[p] + GOODS[g] + PLACES[c]
+        values = [(F.col(n) if n in used else F.lit(None).cast(cells.schema[n].dataType)).alias(n) for n in columns]
+        entries.append(F.struct(number.alias("group"), *(F.lit(v).alias(n) for n, v in zip(labels, (p, g, c))), *values))
+    measures = ["total_revenue", "total_quantity", *counts]
+    cube = cells.select(F.inline(F.array(*entries)), *measures).groupBy("group", *labels, *columns).agg(*(F.sum(m).alias(m) for m in measures))
+    for name, count in counts.items():
+        cube = cube.join(count.withColumnRenamed(name, "spread"), "group", "left").withColumn(
+            name, F.coalesce(name, F.lit(0)) + F.coalesce("spread", F.lit(0))
+        ).drop("spread")
+    return cube.select(*labels, *columns, *measures)
