@@ -4,7 +4,7 @@ Three checkpointed streams, each restartable without losing or repeating a
 record:
 
 1. ``start_ingest`` reads feed records as they land, flags redeliveries with
-   per-delivery state (the first record of a ``(source_file, line_no)`` is
+   state per source file (the first record of a ``(source_file, line_no)`` is
    the delivery, later ones are copies), validates and types the fields, and
    appends every record to an exactly-once Parquet sink partitioned by
    ``status``: ``valid`` (the typed order lines), ``invalid`` (the
@@ -132,6 +132,33 @@ def _flag_deliveries(key, batches: Iterator[pd.DataFrame], state: GroupState):
         yield held.assign(is_redelivery=False)
 
 
+def _flag_files(key, batches: Iterator[pd.DataFrame], state: GroupState):
+    """Flag every record of one source file; the lowest ``feed_id`` of each line is the first.
+
+    Holds back one candidate row per line, so a file resent any number of times
+    never sits in memory as a whole.
+    """
+    seen = list(state.get[0]) if state.exists else []
+    out = None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        if out is not None:
+            copies = out["is_redelivery"]
+            if copies.any():
+                yield out[copies]
+            pdf = pd.concat([out[~copies].drop(columns="is_redelivery"), pdf])
+        out = pdf.sort_values("feed_id")
+        flags = out.duplicated("line_no")
+        out["is_redelivery"] = (flags | out["line_no"].isin(seen)) if seen else flags
+    if out is None:
+        return
+    new = out.loc[~out["is_redelivery"].to_numpy(), "line_no"]
+    if len(new):
+        state.update((seen + [None if pd.isna(n) else int(n) for n in new],))
+    yield out  # one frame per file as a rule, since each costs far more than its rows
+
+
 def _track_versions(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Emit the signed change when a newer version of one order line arrives.
 
@@ -200,16 +227,20 @@ def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: in
     return reader.parquet(source)
 
 
-def ingest_records(stream: DataFrame) -> DataFrame:
+def ingest_records(stream: DataFrame, *, by_file: bool = True) -> DataFrame:
     """Flag redeliveries (stateful), validate and type every feed record.
 
     A delivery is remembered for ever, which is exact whatever the delay of a
-    redelivery.
+    redelivery. The state is kept per source file; ``by_file=False`` keeps it per
+    line, which is slower but suits files of millions of lines.
     """
-    flagged = stream.groupBy(*feed_source.DELIVERY).applyInPandasWithState(
-        _flag_deliveries,
+    key, flag, remembered = ["source_file"], _flag_files, "lines array<int>"
+    if not by_file:
+        key, flag, remembered = feed_source.DELIVERY, _flag_deliveries, "first_feed_id long"
+    flagged = stream.groupBy(*key).applyInPandasWithState(
+        flag,
         outputStructType=FLAGGED_SCHEMA,
-        stateStructType="first_feed_id long",
+        stateStructType=remembered,
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )

@@ -37,6 +37,21 @@ def test_first_delivery_is_lowest_feed_id_across_batches():
     assert again.is_redelivery.tolist() == [True]
 
 
+def test_first_deliveries_of_a_whole_file_in_one_call():
+    def records(rows):
+        return pd.DataFrame(rows, columns=["feed_id", "line_no"])
+
+    def flags(frames):
+        out = pd.concat(feed_stream._flag_files(("f",), iter(frames), state))
+        return dict(zip(out.feed_id, out.is_redelivery))
+
+    state = FakeState()
+    assert flags([records([(5, 1), (6, 2), (7, 1)]), records([(3, 2), (8, 3)])]) == {5: False, 7: True, 6: True, 3: False, 8: False}
+    assert sorted(state.get[0]) == [1, 2, 3]
+    assert flags([records([(9, 3), (10, 4)])]) == {9: True, 10: False}
+    assert flags([records([(11, 4)])]) == {11: True}
+
+
 def test_newest_version_wins_and_retracts_the_old_one():
     def versions(rows):
         return pd.DataFrame(rows, columns=["customer_key", "order_day", "sales_amount", "arrived_us", "feed_id"])
