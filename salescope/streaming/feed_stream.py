@@ -3,22 +3,26 @@
 Three checkpointed streams, each restartable without losing or repeating a
 record:
 
-1. ``start_ingest`` reads feed records as they land, flags redeliveries with
-   state per source file (the first record of a ``(source_file, line_no)`` is
-   the delivery, later ones are copies), validates and types the fields, and
-   appends every record to an exactly-once Parquet sink partitioned by
-   ``status``: ``valid`` (the typed order lines), ``invalid`` (the
-   quarantine, with a reason) and ``redelivery``.
+1. ``start_ingest`` reads feed records as they land, flags redeliveries (the
+   first record of a ``(source_file, line_no)`` is the delivery, later ones are
+   copies), validates and types the fields, and appends every record exactly
+   once to a Parquet table partitioned by ``status``: ``valid`` (the typed
+   order lines), ``invalid`` (the quarantine, with a reason) and ``redelivery``.
 2. ``start_monitors`` aggregates the ingested records per arrival hour and
    per arrival day in update mode and appends every updated row to a
    versioned log; the latest version of each key is the current state.
-3. ``start_corrections`` keeps the current version of every order line
-   (latest ``arrived_at``, then ``feed_id``) in state and appends a signed
-   change log: ``-1`` for a replaced version and ``+1`` for the new one.
+3. ``start_corrections`` follows the current version of every order line
+   (latest ``arrived_at``, then ``feed_id``) and appends a signed change log:
+   ``-1`` for a replaced version and ``+1`` for the new one.
 4. ``start_totals`` follows the change log and, for the customers and months
    each micro-batch touches, appends their recomputed totals to a versioned
    table: exact signed aggregates, with the newest version of a key current.
 
+Streams 1 and 3 look up what came before in the tables they write, as joins
+that suit large loads. With ``in_state`` they keep it in Spark's state store
+instead, for continuous streams of small micro-batches: each then costs the same
+however much has landed before. A folder has to go on in the way it was begun.
+
 Feed records must land in arrival order (``feed_id`` increasing), as a
 landing folder fed by the shop system does.
 """
@@ -71,6 +75,11 @@ CHANGE_SCHEMA = T.StructType(
     ]
 )
 
+# Streams read the tables below with the number of the micro-batch, a folder level.
+_BATCH = T.StructField("batch_id", T.LongType())
+RECORD_STREAM_SCHEMA = T.StructType([*RECORD_SCHEMA.fields[:-1], _BATCH, RECORD_SCHEMA.fields[-1]])
+CHANGE_STREAM_SCHEMA = T.StructType([*CHANGE_SCHEMA.fields, _BATCH])
+
 _VERSION_FIELDS = ["customer_key", "order_day", "sales_amount", "arrived_us", "feed_id"]
 
 HOURLY_SCHEMA = T.StructType(
@@ -227,8 +236,46 @@ def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: in
     return reader.parquet(source)
 
 
+def _folder(spark: SparkSession, path: str) -> str:
+    """Make the folder ``path``, so that a stream can follow it before anything is written."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(p)
+    return path
+
+
+def exactly_once_writer(path: str, rows, *partitions: str):
+    """foreachBatch sink adding ``rows(batch)`` to the table ``path`` as the folder ``batch_id=N``.
+
+    The folder is written elsewhere and renamed when complete, so readers and
+    streams that follow the table see all of a micro-batch or nothing. One that
+    runs again after it was added is skipped.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, target = batch.sparkSession, f"{path}/batch_id={batch_id}"
+        if _exists(spark, target):
+            return
+        attempt = f"{path}/_attempts/{uuid.uuid4().hex}"
+        rows(batch).write.partitionBy(*partitions).parquet(attempt)
+        done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(attempt)
+        fs = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.rename(done, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)):
+            raise OSError(f"{attempt} could not be renamed to {target}")
+
+    return write
+
+
+def flag_redeliveries(records: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Flag all but the lowest ``feed_id`` of each delivery, and all records of deliveries in ``earlier``."""
+    rank = F.row_number().over(Window.partitionBy(*feed_source.DELIVERY).orderBy("feed_id"))
+    seen = earlier.select(*[F.col(c).alias(f"_{c}") for c in feed_source.DELIVERY], F.lit(True).alias("_seen"))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in feed_source.DELIVERY]
+    flagged = records.withColumn("_rank", rank).join(seen, same, "left")
+    return flagged.select(*records.columns, (F.col("_seen").isNotNull() | (F.col("_rank") > 1)).alias("is_redelivery"))
+
+
 def ingest_records(stream: DataFrame, *, by_file: bool = True) -> DataFrame:
-    """Flag redeliveries (stateful), validate and type every feed record.
+    """Flag redeliveries in Spark's state store, validate and type every feed record.
 
     A delivery is remembered for ever, which is exact whatever the delay of a
     redelivery. The state is kept per source file; ``by_file=False`` keeps it per
@@ -244,6 +291,11 @@ def ingest_records(stream: DataFrame, *, by_file: bool = True) -> DataFrame:
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
+    return typed_records(flagged)
+
+
+def typed_records(flagged: DataFrame) -> DataFrame:
+    """Validate and type flagged records, each with its ``status``."""
     validated = feed_source.validate(flagged)
     status = (
         F.when(F.col("is_redelivery"), F.lit("redelivery"))
@@ -270,16 +322,18 @@ def start_ingest(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     trigger_seconds: int | None = None,
+    in_state: bool = False,
 ) -> StreamingQuery:
     """Start the ingest stream: ``source`` feed files to the ``records`` table."""
-    out = ingest_records(read_feed_stream(spark, source, max_files_per_trigger))
-    writer = (
-        out.writeStream.format("parquet")
-        .option("path", records)
-        .option("checkpointLocation", checkpoint)
-        .partitionBy("status")
-        .outputMode("append")
-    )
+
+    def looked_up(batch: DataFrame) -> DataFrame:
+        earlier = read_records(batch.sparkSession, records).where(F.col("status") != "redelivery")
+        return typed_records(flag_redeliveries(batch, earlier))
+
+    feed = read_feed_stream(spark, source, max_files_per_trigger)
+    stream, rows = (ingest_records(feed), lambda batch: batch) if in_state else (feed, looked_up)
+    sink = exactly_once_writer(_folder(spark, records), rows, "status")
+    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     return _start(writer, available_now, trigger_seconds)
 
 
@@ -287,7 +341,7 @@ def read_records(spark: SparkSession, records: str, status: str | None = None) -
     """The ingested records table (only committed micro-batches)."""
     if not _exists(spark, records):
         return spark.createDataFrame([], RECORD_SCHEMA)
-    df = spark.read.schema(RECORD_SCHEMA).parquet(records)
+    df = spark.read.schema(RECORD_SCHEMA).parquet(records).select(*RECORD_SCHEMA.names)
     return df if status is None else df.where(F.col("status") == status)
 
 
@@ -345,7 +399,7 @@ def start_monitors(
     trigger_seconds: int | None = None,
 ) -> list[StreamingQuery]:
     """Start the hourly-arrival and arrival-day lateness aggregations."""
-    rec = spark.readStream.schema(RECORD_SCHEMA).parquet(records)
+    rec = spark.readStream.schema(RECORD_STREAM_SCHEMA).parquet(records)
     status = F.col("status")
     # UTC hour and day from epoch seconds, whatever the session time zone.
     seconds = F.unix_seconds("arrived_at")
@@ -379,6 +433,25 @@ def start_monitors(
     return queries
 
 
+def line_changes(versions: DataFrame, log: DataFrame) -> DataFrame:
+    """The signed changes that ``versions`` of order lines make to those in the change ``log``."""
+
+    def newest(df: DataFrame, name: str) -> DataFrame:
+        fields = ["arrived_us", "feed_id", "customer_key", "order_day", "sales_amount"]
+        return df.groupBy(*feed_source.LINE_KEY).agg(F.max(F.struct(*fields)).alias(name))
+
+    def change(version: str, weight: int):
+        fields = [F.col(f"{version}.{c}").alias(c) for c in _VERSION_FIELDS]
+        return F.struct(*fields, F.lit(weight).alias("weight"))
+
+    # A later change of a line always has a newer version, so the newest one added is current.
+    both = newest(versions, "_new").join(newest(log.where(F.col("weight") == 1), "_old"), feed_source.LINE_KEY, "left")
+    order = lambda version: F.struct(F.col(f"{version}.arrived_us"), F.col(f"{version}.feed_id"))
+    first = F.col("_old").isNull()
+    changes = F.when(first, F.array(change("_new", 1))).otherwise(F.array(change("_old", -1), change("_new", 1)))
+    return both.where(first | (order("_new") > order("_old"))).select(*feed_source.LINE_KEY, F.inline(changes))
+
+
 def start_corrections(
     spark: SparkSession,
     records: str,
@@ -387,9 +460,10 @@ def start_corrections(
     *,
     available_now: bool = True,
     trigger_seconds: int | None = None,
+    in_state: bool = False,
 ) -> StreamingQuery:
-    """Start the stream keeping the current version of every order line."""
-    rec = spark.readStream.schema(RECORD_SCHEMA).parquet(records).where(F.col("status") == "valid")
+    """Start the stream following the current version of every order line."""
+    rec = spark.readStream.schema(RECORD_STREAM_SCHEMA).parquet(records).where(F.col("status") == "valid")
     versions = rec.select(
         "order_number",
         "product_key",
@@ -399,15 +473,18 @@ def start_corrections(
         F.unix_micros("arrived_at").alias("arrived_us"),
         "feed_id",
     )
-    out = versions.groupBy(*feed_source.LINE_KEY).applyInPandasWithState(
-        _track_versions,
-        outputStructType=CHANGE_SCHEMA,
-        stateStructType="customer_key long, order_day long, sales_amount long, arrived_us long, feed_id long",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    writer = out.writeStream.format("parquet").option("path", changes).option("checkpointLocation", checkpoint)
-    return _start(writer.outputMode("append"), available_now, trigger_seconds)
+    rows = lambda batch: line_changes(batch, _changes(batch.sparkSession, changes))
+    if in_state:
+        rows = lambda batch: batch
+        versions = versions.groupBy(*feed_source.LINE_KEY).applyInPandasWithState(
+            _track_versions,
+            outputStructType=CHANGE_SCHEMA,
+            stateStructType="customer_key long, order_day long, sales_amount long, arrived_us long, feed_id long",
+            outputMode="append",
+            timeoutConf=GroupStateTimeout.NoTimeout,
+        )
+    writer = versions.writeStream.foreachBatch(exactly_once_writer(_folder(spark, changes), rows))
+    return _start(writer.option("checkpointLocation", checkpoint), available_now, trigger_seconds)
 
 
 # -- current state read from the logs ---------------------------------------------
@@ -428,7 +505,7 @@ def late_lines(spark: SparkSession, monitors: str) -> DataFrame:
 def _changes(spark: SparkSession, changes: str) -> DataFrame:
     if not _exists(spark, changes):
         return spark.createDataFrame([], CHANGE_SCHEMA)
-    return spark.read.schema(CHANGE_SCHEMA).parquet(changes)
+    return spark.read.schema(CHANGE_SCHEMA).parquet(changes).select(*CHANGE_SCHEMA.names)
 
 
 MONTH = ["order_year", "order_month"]
@@ -532,7 +609,7 @@ def start_totals(
     trigger_seconds: int | None = None,
 ) -> StreamingQuery:
     """Start the stream that upserts changed customer and month totals."""
-    stream = spark.readStream.schema(CHANGE_SCHEMA).parquet(changes)
+    stream = spark.readStream.schema(CHANGE_STREAM_SCHEMA).parquet(changes)
     writer = stream.writeStream.foreachBatch(totals_writer(spark, changes, totals)).option(
         "checkpointLocation", checkpoint
     )
@@ -570,6 +647,7 @@ def run_feed_streams(
     corrections: bool = False,
     max_files_per_trigger: int | None = None,
     late_days: int = 3,
+    in_state: bool = False,
 ) -> dict[str, str]:
     """Run the feed streams over what has landed under ``source`` and stop.
 
@@ -592,6 +670,7 @@ def run_feed_streams(
                 paths["records"],
                 f"{ckpt}/ingest",
                 max_files_per_trigger=max_files_per_trigger,
+                in_state=in_state,
             )
         ]
     )
@@ -599,7 +678,7 @@ def run_feed_streams(
     if monitors:
         follow += start_monitors(spark, paths["records"], paths["monitors"], f"{ckpt}/monitors", late_days=late_days)
     if corrections:
-        follow.append(start_corrections(spark, paths["records"], paths["changes"], f"{ckpt}/corrections"))
+        follow.append(start_corrections(spark, paths["records"], paths["changes"], f"{ckpt}/corrections", in_state=in_state))
     run_until_caught_up(follow)
     if corrections:
         run_until_caught_up([start_totals(spark, paths["changes"], paths["totals"], f"{ckpt}/totals")])
