@@ -40,22 +40,30 @@ def _scored(pairs: pd.DataFrame, k: int):
     candidates, at = np.unique(pairs["candidate"].to_numpy(), return_inverse=True)
     orders = np.ones(len(candidates), np.int64)
     orders[at] = pairs["orders"].to_numpy()
-    together = pairs["together"].to_numpy()
+    together = pairs["together"].to_numpy().astype(np.float64)  # sums of orders stay exact in 53 bits
+
+    def places(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        at_or_after = np.searchsorted(sorted_keys, keys)
+        inside = at_or_after < len(sorted_keys)
+        found = at_or_after[inside]
+        return found[sorted_keys[found] == keys[inside]]
 
     def best(bought: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        rows = np.flatnonzero(np.isin(products, bought))
+        rows = places(products, bought)
         if not len(rows):
             return candidates[:0], orders[:0]
-        near = np.concatenate([np.arange(begins[row], ends[row]) for row in rows])
-        total = np.zeros(len(candidates), np.int64)
-        np.add.at(total, at[near], together[near])
-        total[np.isin(candidates, bought)] = 0
+        near = [slice(begin, end) for begin, end in zip(begins[rows].tolist(), ends[rows].tolist())]
+        total = np.bincount(
+            np.concatenate([at[span] for span in near]), np.concatenate([together[span] for span in near]), len(candidates)
+        ).astype(np.int64)
+        total[places(candidates, bought)] = 0
         found = np.flatnonzero(total)
         # Millionths, rounded half up, without leaving 64 bits.
         whole, rest = np.divmod(total[found], orders[found])
         score = whole * 1_000_000 + (2_000_000 * rest + orders[found]) // (2 * orders[found])
-        found, score = found[score > 0], score[score > 0]
-        order = np.lexsort((found, -score))[:k]
+        least = max(1, np.partition(score, -k)[-k]) if 0 < k < len(score) else 1
+        found, score = found[score >= least], score[score >= least]
+        order = np.argsort(-score, kind="stable")[:k]
         return candidates[found[order]], score[order]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
