@@ -16,6 +16,7 @@ import base64
 import codecs
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +55,12 @@ class Transducer:
         for key, node in self._trie.items():
             self._depth[node] = self._depth[key >> 8] + 1
         self._follows: dict[int, bool] = {}
+        # First three bytes -> lengths of the tokens that begin so, the longest first.
+        lengths: dict[bytes, set[int]] = {}
+        for token in ranks:
+            if len(token) > 2:
+                lengths.setdefault(token[:3], {1, 2}).add(len(token))
+        self._lengths = {first: tuple(sorted(known, reverse=True)) for first, known in lengths.items()}
         self._reset()
 
     def _reset(self) -> None:
@@ -104,7 +111,7 @@ class Transducer:
                 right_gone, right = right, self.halves(right)[0]
             else:
                 left_gone, left = left, self.halves(left)[1]
-        if len(self._follows) > 2 * self.most_states:
+        if len(self._follows) > 4 * self.most_states:
             self._follows.clear()
         self._follows[key] = apart
         return apart
@@ -162,6 +169,40 @@ class Transducer:
                 del ended[:upto]
         return out + self._emit(ended, len(ended))
 
+    def encode_word(self, text: bytes) -> list[int]:
+        """The tokens of a short ``text``, the same as ``encode`` gives.
+
+        Takes the longest token that may follow the last one, and goes back where
+        none may. This suits the many different words of a few tokens, for which
+        states of the machine would be made once and never met again.
+        """
+        ranks, follows, lengths = self.ranks, self._follows, self._lengths
+        tokens, begins, dead = [], [], set()
+        at, last, size = 0, -1, len(text)
+        most = size  # the next token ends here at the latest
+        while at < size:
+            for length in lengths.get(text[at : at + 3], (2, 1)):
+                end = at + length
+                if end > most or end in dead:
+                    continue
+                token = ranks.get(text[at:end])
+                if token is None:
+                    continue
+                if last >= 0:
+                    apart = follows.get(last << 32 | token)
+                    if not (self.may_follow(last, token) if apart is None else apart):
+                        continue
+                tokens.append(token)
+                begins.append(at)
+                at, last, most = end, token, size
+                break
+            else:
+                dead.add(at)  # no way leads on from here
+                most, at = at - 1, begins.pop()
+                tokens.pop()
+                last = tokens[-1] if tokens else -1
+        return tokens
+
 
 class Vocabulary:
     """The bytes of all tokens in one array, from which whole runs of tokens are copied at once."""
@@ -192,14 +233,16 @@ class TextEncoder(BoundedCache):
     """The ids of chunks of text, as little-endian 32-bit integers; each pre-token is encoded by itself."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self._encode = Transducer(ranks).encode
+        self._machine = Transducer(ranks)
         super().__init__(self._make_ids, 1 << 18)
 
     def _make_ids(self, chunk: str) -> bytes:
         pieces = split(chunk)
         if len(pieces) > 1:
-            return b"".join(map(self.__getitem__, pieces))
-        return np.array(self._encode(chunk.encode()), "<u4").tobytes()
+            return b"".join([self[piece] for piece in pieces])
+        text = chunk.encode()
+        tokens = self._machine.encode_word(text) if len(text) <= 64 else self._machine.encode(text)
+        return pack(f"<{len(tokens)}I", *tokens)
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text."""

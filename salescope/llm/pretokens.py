@@ -34,16 +34,25 @@ split_at_blanks = re.compile(rf"(?s:.)[^ ]*(?:(?<=[{WHITE_SPACE}]) [^ ]*)*").fin
 
 
 class BoundedCache(dict):
-    """Results of ``make`` by key, emptied when it holds ``limit`` of them; long keys are not kept."""
+    """Results of ``make`` by key, at most ``limit`` of them; long keys are not kept.
+
+    Half of them are recent. When that half is full it becomes the older one, from
+    which a key in use returns to the recent half, and what was older is forgotten.
+    """
 
     def __init__(self, make, limit: int = 1 << 18, longest: int = 64):
         super().__init__()
-        self._make, self._limit, self._longest = make, limit, longest
+        self._make, self._half, self._longest = make, max(1, limit // 2), longest
+        self._older = {}
 
     def __missing__(self, key):
-        value = self._make(key)
+        value = self._older.pop(key, None)
+        if value is None:
+            value = self._make(key)
         if len(key) <= self._longest:
-            if len(self) >= self._limit:
+            if len(self) >= self._half:
+                self._older.clear()
+                self._older.update(self)
                 self.clear()
             self[key] = value
         return value

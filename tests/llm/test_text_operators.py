@@ -20,7 +20,7 @@ from salescope.llm.exact_duplicates import exact_duplicates
 from salescope.llm.html_text import visible_text
 from salescope.llm.near_duplicates import near_duplicates
 from salescope.llm.passages import remove_repeated_passages
-from salescope.llm.pretokens import PATTERN
+from salescope.llm.pretokens import PATTERN, BoundedCache
 from salescope.llm.quality import classify_quality
 from salescope.llm.site_lines import remove_site_boilerplate
 from salescope.llm.token_counts import token_counts
@@ -76,6 +76,29 @@ def test_transducer_on_random_bytes():
             assert machine.encode(text, window=16) == library._encode_single_piece(text)
 
 
+def test_short_words_on_random_bytes():
+    ranks = read_ranks(tokenizer("byte_bpe_50k.tiktoken"))
+    library = tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    machine, rng, tokens = Transducer(ranks), random.Random(4), list(ranks)
+    assert machine.encode_word(b"") == []
+    for letters in (b"aetoinhs ", b"a-=", bytes(range(256))):
+        for _ in range(300):
+            text = bytes(rng.choices(letters, k=rng.randint(1, 60)))
+            assert machine.encode_word(text) == library._encode_single_piece(text)
+    for _ in range(2000):
+        text = b"".join(rng.choices(tokens, k=rng.randint(1, 5)))
+        assert machine.encode_word(text) == library._encode_single_piece(text)
+
+
+def test_cache_keeps_what_is_in_use():
+    made = []
+    cache = BoundedCache(lambda key: made.append(key) or key.upper(), limit=8)
+    for k in range(50):
+        assert cache["often"] == "OFTEN" and cache[f"once {k}"] == f"ONCE {k}"
+        assert len(cache) + len(cache._older) <= 8
+    assert made.count("often") == 1 and len(made) == 51
+
+
 def test_token_counts_equal_library(docs):
     library = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
     got = {r.doc_id: (r.n_bytes, r.n_tokens, r.over_limit) for r in token_counts(docs, tokenizer("byte_bpe_50k.json")).collect()}
