@@ -13,7 +13,9 @@ Equal sets are one class from the start. In each bucket every member is first
 compared with one pivot, the smallest id; the links found join nearly all copies
 of a text into one component at a cost linear in the bucket. Only members of
 different components can still matter to the result. Their sketches are compared
-in blocks of a bucket, which yield each pair worth a look at the texts once.
+in blocks of a bucket, which find each pair worth a look at the texts once. The
+texts of such pairs meet in tiles, each text once a tile, as near copies just
+below the threshold can be worth a look with all of their group.
 """
 
 from __future__ import annotations
@@ -34,6 +36,7 @@ from salescope.session import materialize
 
 REGISTERS, BAND = 336, 6
 BLOCK = 512  # members of a bucket that are compared with as many others in one group
+TILE = 1 << 17  # shingles of the texts on each side of a tile; a longer text may exceed it
 SPACING = np.log(1.001)  # of neighbouring register values
 RATE = 20.0
 TOP = 2**16 - 1
@@ -122,8 +125,30 @@ def _likely(pairs: DataFrame, sketches: DataFrame, least: int) -> DataFrame:
     return both.filter(likely("a_sketch", "b_sketch", "a_size", "b_size")).select("a", "b")
 
 
+TILES = "tile long, id long, others array<long>"
+
+
+def _tiles(ids: np.ndarray, size: np.ndarray, pairs: np.ndarray, block: int) -> pa.Table:
+    """Deal pairs of positions in a block to tiles: a row for each text that a tile needs, with those to compare it to."""
+    place = (np.cumsum(size) - size).astype(np.int64) // TILE
+    key = place[pairs] @ np.array([1 << 32, 1])
+    tiles, rows, others, count = [], [], [], []
+    for tile in np.unique(key):
+        inside = pairs[key == tile]
+        first, many = np.unique(inside[:, 0], return_counts=True)
+        rest = np.setdiff1d(inside[:, 1], first)
+        rows += [first, rest]
+        others.append(inside[np.argsort(inside[:, 0], kind="stable"), 1])
+        count += [many, np.zeros(len(rest), np.int64)]
+        name = mix(np.array([block], np.int64).view(np.uint64) + mix(np.array([tile + 1], np.uint64))).view(np.int64)
+        tiles.append(np.repeat(name, len(first) + len(rest)))
+    join = lambda parts: np.concatenate([np.zeros(0, np.int64), *parts])
+    lists = pa.ListArray.from_arrays(np.cumsum([0, *join(count)]).astype(np.int32), pa.array(ids[join(others)], pa.int64()))
+    return pa.table({"tile": join(tiles), "id": ids[join(rows)], "others": lists})
+
+
 def _compare_block(least: int):
-    """Pairs worth a look at the texts, among the members of a block of one bucket."""
+    """Tiles of the pairs worth a look at the texts, among the members of a block of one bucket."""
 
     def run(block: pa.Table) -> pa.Table:
         ids, part, component, band = (block[c].to_numpy() for c in ("id", "part", "component", "band"))
@@ -146,12 +171,34 @@ def _compare_block(least: int):
             if len(other):
                 near = may_reach(registers[i][None], registers[other], size[i], size[other], least / 100)
                 found.append(np.stack([np.full(near.sum(), i), other[near]], 1))
-        pairs = ids[np.concatenate(found)]
-        return pa.table({"a": pairs.max(1), "b": pairs.min(1)})
+        block_number = hash((block["bucket"][0].as_py(), block["part1"][0].as_py(), block["part2"][0].as_py()))
+        return _tiles(ids, size, np.concatenate(found), block_number)
 
     return run
 
 
+def _similar(one: np.ndarray, two: np.ndarray, least: int) -> bool:
+    """Whether two sorted sets have ``100 * intersection >= least * union``."""
+    place = np.minimum(np.searchsorted(two, one), len(two) - 1)
+    common = int((two[place] == one).sum())
+    return 100 * common >= least * (len(one) + len(two) - common)
+
+
+def _tile_links(tiles: DataFrame, texts: DataFrame, least: int, width: int) -> DataFrame:
+    """The pairs (a, b) of the tiles whose texts are similar."""
+
+    def similar(tile: pa.Table) -> pa.Table:
+        sets = dict(zip(tile["id"].to_pylist(), shingle_sets(tile["text"], width), strict=True))
+        pairs = zip(tile["id"].to_pylist(), tile["others"].to_pylist(), strict=True)
+        linked = [(a, b) for a, others in pairs for b in others if _similar(sets[a], sets[b], least)]
+        return pa.table({"a": pa.array([a for a, _ in linked], pa.int64()), "b": pa.array([b for _, b in linked], pa.int64())})
+
+    # As many partitions as the session asks for: few bytes, much work.
+    tasks = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = tiles.join(texts, "id").select("tile", "id", "others", "text").repartition(tasks, "tile")
+    return rows.groupBy("tile").applyInArrow(similar, "a long, b long")
+
+
 def _links(pairs: DataFrame, texts: DataFrame, least: int, width: int) -> DataFrame:
     """The pairs (a, b) of texts with ``100 * intersection >= least * union``."""
 
@@ -162,10 +209,7 @@ def _links(pairs: DataFrame, texts: DataFrame, least: int, width: int) -> DataFr
                 sets = [list(shingle_sets(x.dictionary, width)) for x in (first, second)]
                 linked = []
                 for i, j in zip(first.indices.to_pylist(), second.indices.to_pylist(), strict=True):
-                    one, two = sets[0][i], sets[1][j]
-                    place = np.minimum(np.searchsorted(two, one), len(two) - 1)
-                    common = int((two[place] == one).sum())
-                    linked.append(100 * common >= least * (len(one) + len(two) - common))
+                    linked.append(_similar(sets[0][i], sets[1][j], least))
                 yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     end = lambda key: texts.select(F.col("id").alias(key), F.col("text").alias(f"{key}_text"))
@@ -216,8 +260,8 @@ def near_duplicates(
     # Few bytes, much work: a set number of partitions is not merged into fewer.
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = rows.drop("n", "parts", "other").repartition(tasks, "bucket", "part1", "part2")
-    pairs = rows.groupBy("bucket", "part1", "part2").applyInArrow(_compare_block(least), "a long, b long")
-    more = materialize(_links(materialize(pairs), near, least, width))
+    tiles = materialize(rows.groupBy("bucket", "part1", "part2").applyInArrow(_compare_block(least), TILES))
+    more = materialize(_tile_links(tiles, near, least, width))
     labels = materialize(connected_components(links.unionByName(more)))
 
     grouped = members.join(labels.select(F.col("id").alias("class_id"), "component"), "class_id", "left")
