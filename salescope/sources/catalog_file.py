@@ -29,7 +29,7 @@ def as_bigint(text: Column) -> Column:
 
 def as_date(text: Column) -> Column:
     """Text of a real ``yyyy-MM-dd`` date, else null."""
-    return F.when(text.rlike(ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
+    return F.when(text.rlike(ISO_DATE), text.try_cast("date"))
 
 
 def _blank_to_null(c: Column) -> Column:

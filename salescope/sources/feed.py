@@ -64,7 +64,8 @@ def validate(feed: DataFrame) -> DataFrame:
         "quantity": _int(raw["quantity"], DIGITS),
         "price": _int(raw["price"], SIGNED),
     }
-    out = feed.withColumns({f"_t_{c}": typed[c] for c in FACT_COLUMNS})
+    # Inlined as one row, the fields are computed once; a filter on them would repeat each expression otherwise.
+    out = feed.select("*", F.inline(F.array(F.struct(*[typed[c].alias(f"_t_{c}") for c in FACT_COLUMNS]))))
     t = {c: F.col(f"_t_{c}") for c in FACT_COLUMNS}
     reason = (
         F.when(t["order_number"].isNull(), F.lit("order_number_missing"))

@@ -32,3 +32,10 @@ def test_unsettled_clusters_raise(spark):
 
 def test_a_share_beyond_the_type_is_null(spark):
     assert spark.range(1).select(percent(F.lit(10**12), F.lit(1), "decimal(10,2)")).first()[0] is None
+
+
+def test_fields_of_a_record_are_parsed_once(spark):
+    record = (1, None, "made-up.csv", 2, "SO1", "7", "8", "2015-01-02", "2015-02-30", "", "10", "1", "10")
+    lines = feed.typed_lines(feed.validate(spark.createDataFrame([record], feed.FEED_SCHEMA)))
+    plan = lines._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("[0-9]{4}-[0-9]{2}-[0-9]{2}") == 3  # one for each date
