@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from salescope import jobs
 from salescope.plans import cumulative, part_to_whole
-from salescope.sources.star import Star
+from salescope.sources.star import CUSTOMER_SCHEMA, FACT_SCHEMA, PRODUCT_SCHEMA, Star
 
 
 @pytest.fixture(scope="module")
@@ -76,3 +76,10 @@ def test_global_rank_has_no_single_partition_window_over_customers(spark, data_r
     # Ranks come from row numbers within value buckets, not one global dense_rank window.
     assert "dense_rank(" not in plan
     assert "row_number()" in plan and "_bucket" in plan
+
+
+@pytest.mark.parametrize("report", [cumulative.cumulative_report, part_to_whole.share_report])
+def test_category_reports_join_small_customers_without_a_shuffle_of_lines(spark, report):
+    row = lambda schema: spark.createDataFrame([(None,) * len(schema.fields)], schema)
+    plan = report(Star(row(FACT_SCHEMA), row(CUSTOMER_SCHEMA), row(PRODUCT_SCHEMA)))._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(category" in plan and "hashpartitioning(customer_key" not in plan
