nightly_refresh: count orders, customers and products in a scan each

Symptom: The six reports of a nightly run spill to disk, as a task holds the pairs of all distinct counts of a report at once.
Evidence: Over ten times sf0.1 with 1350 MB of heap for six tasks, the run spilled 587 MB; nearly all of it came from scans that expand each order line once per distinct count.
Fix: summarize() finds the distinct values of each count in a scan of its own and merges the counts by group. Other measures go with the shorter keys.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3988 -> 3524 s, shuffle 17.39 -> 16.91 GB, spill 5.98 -> 0.65 GB, read 8.19 -> 9.52 GB, longest task 47 -> 22 s, peak JVM execution memory of a task 884 -> 843 MB; at 6 GB of input CPU 19122 -> 17213 s, shuffle 134.46 -> 132.71 GB, spill 33.42 -> 0.00 GB, read 51.98 -> 60.30 GB, longest task 45 -> 15 s, peak JVM execution memory of a task 940 -> 671 MB; with hot keys, at 1 GB of input CPU 3945 -> 2916 s, shuffle 16.33 -> 16.09 GB, spill 5.27 -> 0.13 GB, read 7.90 -> 9.14 GB, longest task 45 -> 26 s, peak JVM execution memory of a task 885 -> 2786 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ MEASURES: dict[str, Callable[[], Column]] = {
     "first_order_date": lambda: F.min("order_date"),
     "last_order_date": lambda: F.max("order_date"),
 }
+# Measures that count distinct values -> the column they count.
+DISTINCT = {"total_orders": "order_number", "total_customers": "customer_key", "total_products": "product_key"}
 
 
 def measure(name: str) -> Column:
@@ -27,9 +30,22 @@ def summarize(df: DataFrame, by: Sequence[str | Column], measures: Sequence[str]
     """Group ``df`` by ``by`` and compute the named ``measures``.
 
     Sums combine map-side before the shuffle; each distinct count shuffles on
-    (group, value), so a hot group is spread over many tasks.
+    (group, value), so a hot group is spread over many tasks. Several distinct
+    counts get a scan each, since a task would hold the pairs of all of them at
+    once in a common one. So does one count of orders beside many measures.
     """
-    return df.groupBy(*by).agg(*[measure(m) for m in measures])
+    counted = [m for m in measures if m in DISTINCT]
+    plain = [m for m in measures if m not in DISTINCT]
+    if not counted or len(counted) == 1 and len(plain) < 3:
+        return df.groupBy(*by).agg(*[measure(m) for m in measures])
+    # The other measures go with a key, which takes less room than an order number.
+    carrier = [m for m in counted if m != "total_orders"][:1] if plain else []
+    parts = [df.select(*by, F.col(DISTINCT[m]).alias(m)).distinct() for m in counted if m not in carrier]
+    if plain:
+        parts.append(df.groupBy(*by, *[F.col(DISTINCT[m]).alias(m) for m in carrier]).agg(*[measure(m) for m in plain]))
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    merge = {"first_order_date": F.min, "last_order_date": F.max} | dict.fromkeys(counted, F.count)
+    return stacked.groupBy(*stacked.columns[: len(by)]).agg(*[merge.get(m, F.sum)(m).alias(m) for m in measures])
 
 
 def order_period(df: DataFrame, date_col: str = "order_date", monthly: bool = True) -> DataFrame:
