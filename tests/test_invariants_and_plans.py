@@ -83,3 +83,8 @@ def test_category_reports_join_small_customers_without_a_shuffle_of_lines(spark,
     row = lambda schema: spark.createDataFrame([(None,) * len(schema.fields)], schema)
     plan = report(Star(row(FACT_SCHEMA), row(CUSTOMER_SCHEMA), row(PRODUCT_SCHEMA)))._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(category" in plan and "hashpartitioning(customer_key" not in plan
+
+
+def test_the_cumulative_report_holds_no_orders_while_it_counts_customers(spark, sf0001):
+    plan = cumulative.cumulative_report(Star.load(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan
